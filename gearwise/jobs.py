@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gearwise.plans import dimensions, inventory, operations, reports, sales
+from gearwise.plans import (analytics, checks, churn, dimensions, inventory, operations, reports,
+                            sales)
 from gearwise.sources.bundle import ShopSources
 
 
@@ -208,3 +209,134 @@ def rpt_inventory_status(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
     return inventory.rpt_inventory_status(s.stocks, s.stores, s.products, s.brands,
                                           s.categories, s.lines, s.orders)
+
+
+# ---- data-quality checks ---------------------------------------------------
+
+def _staged(s: ShopSources) -> dict[str, DataFrame]:
+    return {"shop_brands": s.brands, "shop_categories": s.categories,
+            "shop_customers": s.customers, "shop_products": s.products,
+            "shop_staffs": s.staffs, "shop_stocks": s.stocks, "shop_stores": s.stores,
+            "shop_orders": s.order_log, "shop_order_items": s.items}
+
+
+def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.source_quality_report(_staged(sources(spark, source_dir)))
+
+
+def line_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.line_key_duplicates(sources(spark, source_dir).items)
+
+
+def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return checks.orphan_order_lines(s.items, s.order_log, s.products)
+
+
+def orphan_order_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return checks.orphan_order_references(s.orders, s.customers, s.stores, s.staffs)
+
+
+def negative_line_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.negative_line_amounts(sources(spark, source_dir).lines)
+
+
+def sales_summary_revenue_cap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.sales_summary_revenue_cap(rpt_sales_summary(spark, source_dir))
+
+
+def category_growth_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.category_growth_non_negative(rpt_category_growth(spark, source_dir))
+
+
+def report_relationship_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.report_relationship_checks(
+        rpt_category_growth(spark, source_dir), rpt_sales_summary(spark, source_dir),
+        rpt_inventory_status(spark, source_dir), dim_products(spark, source_dir),
+        dim_stores(spark, source_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.revenue_reconciliation({
+        "fct_sales": (fct_sales(spark, source_dir), "net_amount"),
+        "customer_orders": (customer_orders(spark, source_dir), "total_amount"),
+        "product_performance": (product_performance(spark, source_dir), "total_revenue"),
+        "store_performance": (store_performance(spark, source_dir), "total_revenue"),
+        "monthly_store_trends": (monthly_store_trends(spark, source_dir), "total_revenue"),
+        "order_fulfillment": (order_fulfillment(spark, source_dir), "order_total"),
+        "staff_performance": (staff_performance(spark, source_dir), "total_sales_revenue"),
+        "rpt_sales_summary": (rpt_sales_summary(spark, source_dir), "net_revenue"),
+        "rpt_category_growth": (rpt_category_growth(spark, source_dir), "net_revenue"),
+    })
+
+
+# ---- analytics -------------------------------------------------------------
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_customers(sources(spark, source_dir).orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return analytics.approx_order_value_quantiles(s.orders, s.totals)
+
+
+def order_sample_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.order_sample_by_store(sources(spark, source_dir).orders)
+
+
+def on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return analytics.on_time_rate(
+        operations.order_fulfillment(s.orders, s.customers, s.staffs, s.stores, s.totals))
+
+
+def top_categories_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_categories_monthly(category_revenue(spark, source_dir))
+
+
+def staff_reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.staff_reporting_chain(spark, sources(spark, source_dir).staffs)
+
+
+def regional_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return analytics.regional_monthly_sales(s.orders, s.totals, dimensions.dim_stores(s.stores))
+
+
+def season_weekday_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return analytics.season_weekday_sales(s.orders, s.totals, dimensions.dim_time(spark))
+
+
+def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.rfm_segments(customer_orders(spark, source_dir))
+
+
+def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.churn_risk(rpt_customer_ltv(spark, source_dir))
+
+
+def stock_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return analytics.stock_turnover(s.stocks, s.lines, s.orders)
+
+
+def reorder_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return analytics.reorder_quantities(s.products, s.stocks, s.lines, s.orders)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return analytics.demand_forecast(s.lines, s.orders)
+
+
+def churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return churn.churn_model(s.orders, s.totals)
+
+
+def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dimensions.dim_time(spark)
