@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gearwise.plans import (analytics, checks, churn, dimensions, inventory, operations, reports,
-                            sales)
+from gearwise.plans import (analytics, checks, churn, dimensions, inventory, loads, operations,
+                            reports, sales)
+from gearwise.session import new_work_dir
+from gearwise.sources import ingest
 from gearwise.sources.bundle import ShopSources
 
 
@@ -340,3 +342,16 @@ def churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimensions.dim_time(spark)
+
+
+# ---- stored tables ---------------------------------------------------------
+
+def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage every source into a fresh folder under the checkpoint root."""
+    return ingest.ingest_raw_sources(spark, source_dir, new_work_dir(spark, "staged"))
+
+
+def build_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the whole order log into a fresh current-orders table."""
+    return loads.build_current_orders(sources(spark, source_dir),
+                                      new_work_dir(spark, "current_orders"))
