@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gearwise.plans import (analytics, checks, churn, dimensions, inventory, loads, operations,
-                            reports, sales)
+                            reports, sales, warehouse)
 from gearwise.session import new_work_dir
 from gearwise.sources import ingest
 from gearwise.sources.bundle import ShopSources
@@ -355,3 +355,18 @@ def build_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the whole order log into a fresh current-orders table."""
     return loads.build_current_orders(sources(spark, source_dir),
                                       new_work_dir(spark, "current_orders"))
+
+
+# ---- whole warehouse -------------------------------------------------------
+
+def full_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build every table into a fresh warehouse folder; one summary row per table."""
+    return warehouse.full_warehouse_build(sources(spark, source_dir),
+                                          new_work_dir(spark, "warehouse"))
+
+
+def warehouse_test_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, then run and grade every declared data test on it."""
+    root = new_work_dir(spark, "warehouse")
+    warehouse.full_warehouse_build(sources(spark, source_dir), root).collect()
+    return warehouse.warehouse_test_run(spark, root)

@@ -88,3 +88,27 @@ class ShopSources:
     @cached_property
     def totals(self) -> DataFrame:
         return order_totals(self.lines)
+
+
+class StoredSources(ShopSources):
+    """The same frames, read from a built warehouse instead of recomputed.
+
+    Staged tables, current orders and order totals are read from their
+    stored versions, so every table built after them shares one computation.
+    """
+
+    def __init__(self, spark: SparkSession, read_table):
+        super().__init__(spark, None)
+        self._read = read_table
+
+    brands = cached_property(lambda self: self._read("stg_brands"))
+    categories = cached_property(lambda self: self._read("stg_categories"))
+    customers = cached_property(lambda self: self._read("stg_customers"))
+    products = cached_property(lambda self: self._read("stg_products"))
+    staffs = cached_property(lambda self: self._read("stg_staffs"))
+    stocks = cached_property(lambda self: self._read("stg_stocks"))
+    stores = cached_property(lambda self: self._read("stg_stores"))
+    order_log = cached_property(lambda self: self._read("stg_orders"))
+    items = cached_property(lambda self: self._read("stg_order_items"))
+    orders = cached_property(lambda self: self._read("int_current_orders"))
+    totals = cached_property(lambda self: self._read("int_order_totals"))

@@ -74,6 +74,11 @@ class PartitionedTable:
     def append(self, df: DataFrame) -> None:
         df.write.mode("append").partitionBy(*self.partition_by).parquet(self.root)
 
+    def overwrite_all(self, df: DataFrame) -> None:
+        """Replace the whole table; ``df`` must not read this table."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*self.partition_by).parquet(self.root))
+
     def overwrite_partitions(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
