@@ -2,24 +2,31 @@
 
 A Parquet folder cannot be overwritten while a plan still reads it.  A
 :class:`VersionedTable` therefore writes every new state into a fresh version
-folder and then switches a small pointer file to it; readers follow the
-pointer, so a stopped job leaves the previous version current and a rerun
-simply writes another version.  A :class:`PartitionedTable` is for tables
-that only grow by appending or by replacing whole partitions.
+folder and then appends a pointer record naming it; readers follow the
+pointer with the highest sequence number.  Pointer records are written by
+Spark like any other table, so this works on every file system Spark writes
+to, and a job stopped before the pointer is written leaves the previous
+version current - a rerun simply writes another version.  A
+:class:`PartitionedTable` is for tables that only grow by appending or by
+replacing whole partitions.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
+POINTERS = "_pointers"
 
 
-def _local(path: str) -> str:
-    return path.removeprefix("file:")
+def _try_read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException:
+        return None
 
 
 class VersionedTable:
@@ -28,12 +35,11 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def current_version(self) -> str | None:
-        pointer = os.path.join(_local(self.root), POINTER)
-        if not os.path.exists(pointer):
+        pointers = _try_read(self.spark, f"{self.root}/{POINTERS}", "json")
+        if pointers is None:
             return None
-        with open(pointer) as fh:
-            name = fh.read().strip()
-        return name or None
+        latest = pointers.orderBy(F.col("seq").desc()).select("version").first()
+        return None if latest is None else latest["version"]
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -45,17 +51,16 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.root}/{version}")
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new version and make it current."""
+        """Write ``df`` as a new version, then make it current."""
         version = f"v-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{version}")
-        os.makedirs(_local(self.root), exist_ok=True)
-        tmp = os.path.join(_local(self.root), f".{POINTER}.{version}")
-        with open(tmp, "w") as fh:
-            fh.write(version)
-        os.replace(tmp, os.path.join(_local(self.root), POINTER))
+        pointers = _try_read(self.spark, f"{self.root}/{POINTERS}", "json")
+        seq = 0 if pointers is None else (pointers.agg(F.max("seq")).first()[0] or 0) + 1
+        (self.spark.createDataFrame([(seq, version)], "seq bigint, version string")
+         .coalesce(1).write.mode("append").json(f"{self.root}/{POINTERS}"))
         return version
 
 
@@ -66,10 +71,10 @@ class PartitionedTable:
         self.partition_by = partition_by
 
     def exists(self) -> bool:
-        return os.path.exists(os.path.join(_local(self.root), "_SUCCESS"))
+        return self.read() is not None
 
     def read(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.root) if self.exists() else None
+        return _try_read(self.spark, self.root)
 
     def append(self, df: DataFrame) -> None:
         df.write.mode("append").partitionBy(*self.partition_by).parquet(self.root)
