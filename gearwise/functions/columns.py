@@ -91,3 +91,9 @@ def money(x: str | Column) -> Column:
 def full_name(first: str | Column, last: str | Column) -> Column:
     """First and last name joined by a space; null when either is null."""
     return F.concat(col(first), F.lit(" "), col(last))
+
+
+def with_audit(df, run_ts, producer: str = "gearwise"):
+    """Add the audit columns of a stored mart: when and by what it was produced."""
+    return df.withColumn("created_at", F.lit(run_ts).cast("timestamp_ntz")) \
+        .withColumn("created_by", F.lit(producer))

@@ -220,7 +220,8 @@ def monthly_store_trends(orders: DataFrame, stores: DataFrame, totals: DataFrame
 # --------------------------------------------------------------------------
 
 def category_revenue_groups(categories: DataFrame, products: DataFrame, lines: DataFrame,
-                            orders: DataFrame, stocks: DataFrame) -> DataFrame:
+                            orders: DataFrame, stocks: DataFrame,
+                            count_each_sale_once: bool = False) -> DataFrame:
     """Category-store-month groups with every line counted once per stock row of its product.
 
     The group values equal those of the left-join chain category -> product ->
@@ -229,13 +230,20 @@ def category_revenue_groups(categories: DataFrame, products: DataFrame, lines: D
     product, and each line then carries weight max(n, 1) for its sums and s
     for the stock total.  The cost is one pass over the lines instead of
     lines x stock rows.  Unsold products form groups with null month and store.
+
+    The chain multiplies every sale by the number of stock rows of its
+    product, in any store, which inflates revenue.  ``count_each_sale_once``
+    is the corrected reading: each sale counts once, and the stock total is
+    each product's stock in the group's store, counted once per product.
     """
     stock = stocks.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_stock"),
                                              F.sum("quantity").alias("s_stock"))
+    weight = F.lit(1) if count_each_sale_once else \
+        F.greatest(F.coalesce("n_stock", F.lit(0)), F.lit(1))
     prods = (categories.select("category_id", "category_name")
              .join(products.select("product_id", "category_id"), "category_id", "left")
              .join(stock, "product_id", "left")
-             .withColumn("w", F.greatest(F.coalesce("n_stock", F.lit(0)), F.lit(1))))
+             .withColumn("w", weight))
     prods = broadcast_if_small(prods)
     sold = (lines.select("order_id", "product_id", "quantity", "list_price", "net")
             .join(orders.select("order_id", "store_id", "order_date",
@@ -246,7 +254,6 @@ def category_revenue_groups(categories: DataFrame, products: DataFrame, lines: D
                     (F.col("net") * F.col("w").cast(QUANTITY_TYPE)).alias("w_net"),
                     (F.col("quantity") * F.col("w")).alias("w_units"),
                     (F.col("list_price") * F.col("w")).alias("w_price"),
-                    F.when(F.col("n_stock") > 0, F.col("w")).otherwise(0).alias("w_rows"),
                     F.col("w").alias("w"),
                     F.col("s_stock")))
     unsold = (prods.join(lines.select("product_id").distinct(), "product_id", "left_anti")
@@ -257,27 +264,42 @@ def category_revenue_groups(categories: DataFrame, products: DataFrame, lines: D
                       F.lit(None).cast("decimal(38,8)").alias("w_net"),
                       F.lit(None).cast("bigint").alias("w_units"),
                       F.lit(None).cast("double").alias("w_price"),
-                      F.lit(0).cast("bigint").alias("w_rows"),
                       F.lit(0).cast("bigint").alias("w"),
                       F.col("s_stock")))
-    return (sold.unionByName(unsold)
-            .groupBy("year", "month", "store_id", "category_id", "category_name")
-            .agg(F.sum("w_net").alias("net_revenue"),
-                 F.countDistinct("existing_order").alias("total_orders"),
-                 F.countDistinct("product_id").alias("products_in_category"),
-                 F.sum("s_stock").alias("total_category_stock"),
-                 F.sum("w_units").alias("total_units_sold"),
-                 F.sum("w_price").alias("price_sum"),
-                 F.sum(F.when(F.col("w_price").isNotNull(), F.col("w"))).alias("price_n"))
-            .withColumn("year_month",
-                        F.when(F.col("year").isNotNull(),
-                               F.format_string("%04d-%02d", "year", "month"))))
+    keys = ["year", "month", "store_id", "category_id", "category_name"]
+    combos = sold.unionByName(unsold)
+    groups = (combos.groupBy(*keys)
+              .agg(F.sum("w_net").alias("net_revenue"),
+                   F.countDistinct("existing_order").alias("total_orders"),
+                   F.countDistinct("product_id").alias("products_in_category"),
+                   F.sum("s_stock").alias("total_category_stock"),
+                   F.sum("w_units").alias("total_units_sold"),
+                   F.sum("w_price").alias("price_sum"),
+                   F.sum(F.when(F.col("w_price").isNotNull(), F.col("w"))).alias("price_n")))
+    if count_each_sale_once:
+        in_store = stocks.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("q"))
+        store_stock = (combos.select(*keys, "product_id").distinct()
+                       .join(in_store, ["store_id", "product_id"], "left")
+                       .groupBy(*keys).agg(F.sum("q").alias("total_category_stock")))
+        base = groups.drop("total_category_stock")
+        groups = (base.join(store_stock, [base[k].eqNullSafe(store_stock[k]) for k in keys],
+                            "left")
+                  .select(base["*"], store_stock["total_category_stock"]))
+    return groups.withColumn("year_month",
+                             F.when(F.col("year").isNotNull(),
+                                    F.format_string("%04d-%02d", "year", "month")))
 
 
 def category_revenue(categories: DataFrame, products: DataFrame, lines: DataFrame,
-                     orders: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Revenue, rank and share per category, store and month, with stock totals."""
-    g = category_revenue_groups(categories, products, lines, orders, stocks)
+                     orders: DataFrame, stocks: DataFrame,
+                     count_each_sale_once: bool = False) -> DataFrame:
+    """Revenue, rank and share per category, store and month, with stock totals.
+
+    See :func:`category_revenue_groups` for how sales meet stock rows and for
+    the ``count_each_sale_once`` correction.
+    """
+    g = category_revenue_groups(categories, products, lines, orders, stocks,
+                                count_each_sale_once)
     exact = F.coalesce("net_revenue", F.lit(Decimal(0)))
     net = money(exact)
     month = Window.partitionBy("year_month")
@@ -364,12 +386,18 @@ def rpt_sales_summary(orders: DataFrame, lines: DataFrame, stores: DataFrame,
 
 
 def rpt_category_growth(orders: DataFrame, lines: DataFrame, products: DataFrame,
-                        brands: DataFrame, categories: DataFrame) -> DataFrame:
+                        brands: DataFrame, categories: DataFrame,
+                        sequence_per_brand: bool = False) -> DataFrame:
     """Monthly revenue per category, brand and price tier with running and rolling measures.
 
     Windows run over (category_name, price_tier) sequences ordered by year,
     month and then brand_name (nulls first), so each step is one report row.
     They run on the aggregated report rows only.
+
+    The report has a row per brand but its sequences ignore the brand, so a
+    "12-month" mean covers 12 rows, not 12 months.  ``sequence_per_brand``
+    is the corrected reading: each (category, tier, brand) is its own
+    sequence.
     """
     catalogue = broadcast_if_small(
         _catalogue(products, brands, categories)
@@ -384,9 +412,10 @@ def rpt_category_growth(orders: DataFrame, lines: DataFrame, products: DataFrame
                  .agg(F.sum("net").alias("net")))
     g = (per_order.groupBy("year", "month", "category_name", "brand_name", "price_tier")
          .agg(F.sum("net").alias("net"), F.count(F.lit(1)).alias("total_orders")))
-    seq = (Window.partitionBy("category_name", "price_tier")
+    series = ["category_name", "price_tier"] + (["brand_name"] if sequence_per_brand else [])
+    seq = (Window.partitionBy(*series)
            .orderBy("year", "month", F.col("brand_name").asc_nulls_first()))
-    ytd = (Window.partitionBy("category_name", "price_tier", "year")
+    ytd = (Window.partitionBy(*series, "year")
            .orderBy("month", F.col("brand_name").asc_nulls_first())
            .rowsBetween(Window.unboundedPreceding, 0))
     last12 = seq.rowsBetween(-11, 0)

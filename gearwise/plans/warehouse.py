@@ -11,12 +11,14 @@ sources and applies its load rule against what is stored.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gearwise.functions.columns import with_audit
 from gearwise.operators import incremental, quality
 from gearwise.operators.orders import order_totals
 from gearwise.plans import analytics, dimensions, inventory, loads, operations, reports, sales
@@ -138,6 +140,15 @@ TABLES: list[Table] = [
           lambda s, t: analytics.on_time_rate(t("order_fulfillment"))),
 ]
 TABLE_BY_NAME = {t.name: t for t in TABLES}
+MART_LAYERS = ("dimension", "fact", "report")
+
+
+def _built(table: Table, src: ShopSources, read, run_ts: dt.datetime) -> DataFrame:
+    """Build a table; stored marts (except the calendar) carry the audit columns."""
+    df = table.build(src, read)
+    if table.layer in MART_LAYERS and table.name != "dim_time":
+        df = with_audit(df, run_ts)
+    return df
 
 
 class Warehouse:
@@ -183,29 +194,34 @@ def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
                                        "rows_before bigint, rows_after bigint")
 
 
-def full_warehouse_build(src: ShopSources, root: str) -> DataFrame:
+def full_warehouse_build(src: ShopSources, root: str,
+                         run_ts: dt.datetime | None = None) -> DataFrame:
     """Rebuild every table from the raw sources in dependency order; one row per table."""
+    run_ts = run_ts or dt.datetime.now()
     wh = Warehouse(src.spark, root)
     rows = []
     for table in TABLES:
         staged_phase = table.layer == "staging" or table.name.startswith("int_")
         source = src if staged_phase else wh.sources()
-        wh.write_new(table, table.build(source, wh.read))
+        wh.write_new(table, _built(table, source, wh.read, run_ts))
         rows.append((table.name, table.layer, "rebuild", None, wh.count(table.name)))
     return _summary(src.spark, rows)
 
 
-def incremental_warehouse_refresh(src: ShopSources, root: str) -> DataFrame:
+def incremental_warehouse_refresh(src: ShopSources, root: str,
+                                  run_ts: dt.datetime | None = None) -> DataFrame:
     """Refresh every stored table from new sources with its load rule; one row per table."""
+    run_ts = run_ts or dt.datetime.now()
     wh = Warehouse(src.spark, root)
     rows = []
     for table in TABLES:
         before = wh.count(table.name)
         if table.rule == "rebuild" or table.layer == "staging":
             staged_phase = table.layer == "staging" or table.name.startswith("int_")
-            wh.write_new(table, table.build(src if staged_phase else wh.sources(), wh.read))
+            wh.write_new(table, _built(table, src if staged_phase else wh.sources(), wh.read,
+                                       run_ts))
         else:
-            _apply_rule(wh, table, table.build(wh.sources(), wh.read))
+            _apply_rule(wh, table, _built(table, wh.sources(), wh.read, run_ts))
         rows.append((table.name, table.layer, table.rule, before, wh.count(table.name)))
     return _summary(src.spark, rows)
 

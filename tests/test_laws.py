@@ -151,3 +151,26 @@ def test_fulfillment_status_all_labels(spark):
     got = [r.f for r in df.select(labels.fulfillment_status("o", "r", "s", cut).alias("f"))
            .collect()]
     assert got == ["Overdue", "Pending", "On Time", "Late", "Unknown"]
+
+
+def test_corrected_readings_run_and_reconcile(spark, sf_dir):
+    from gearwise.plans import inventory, sales
+    from gearwise.sources.bundle import ShopSources
+    s = ShopSources(spark, sf_dir)
+    once = sales.category_revenue(s.categories, s.products, s.lines, s.orders, s.stocks,
+                                  count_each_sale_once=True)
+    # each sale counted once: the total equals the net of lines whose product has a category
+    in_category = (s.lines.join(s.products.select("product_id", "category_id"), "product_id")
+                   .join(s.categories.select("category_id"), "category_id")
+                   .agg(F.sum("net").cast("double")).first()[0])
+    assert once.agg(F.sum("net_revenue")).first()[0] == pytest.approx(in_category, rel=1e-9)
+    inflated = sales.category_revenue(s.categories, s.products, s.lines, s.orders, s.stocks)
+    assert inflated.agg(F.sum("net_revenue")).first()[0] > in_category
+    own = inventory.stock_optimization(s.stocks, s.stores, s.products, s.lines, s.orders,
+                                       store_own_units=True)
+    assert own.count() == inventory.stock_optimization(
+        s.stocks, s.stores, s.products, s.lines, s.orders).count()
+    per_brand = sales.rpt_category_growth(s.orders, s.lines, s.products, s.brands,
+                                          s.categories, sequence_per_brand=True)
+    assert per_brand.where(F.col("revenue_ytd") < F.col("net_revenue") - 1e-6).count() \
+        <= per_brand.where(F.col("net_revenue") < 0).count() * 12
