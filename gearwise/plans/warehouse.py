@@ -157,14 +157,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._stores: dict[str, object] = {}
+        self._sources: StoredSources | None = None
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _store(self, table: Table):
-        if table.partition_by:
-            return PartitionedTable(self.spark, self._path(table.name), list(table.partition_by))
-        return VersionedTable(self.spark, self._path(table.name))
+        if table.name not in self._stores:
+            path = self._path(table.name)
+            self._stores[table.name] = (
+                PartitionedTable(self.spark, path, list(table.partition_by))
+                if table.partition_by else VersionedTable(self.spark, path))
+        return self._stores[table.name]
 
     def read(self, name: str) -> DataFrame:
         df = self._store(TABLE_BY_NAME[name]).read()
@@ -173,9 +178,14 @@ class Warehouse:
         return df
 
     def sources(self) -> StoredSources:
-        return StoredSources(self.spark, self.read)
+        """Stored staged tables and shared frames; rebuilt after those tables change."""
+        if self._sources is None:
+            self._sources = StoredSources(self.spark, self.read)
+        return self._sources
 
     def write_new(self, table: Table, df: DataFrame) -> None:
+        if table.layer == "staging" or table.name.startswith("int_"):
+            self._sources = None
         store = self._store(table)
         if isinstance(store, PartitionedTable):
             if store.exists():

@@ -22,24 +22,42 @@ from pyspark.sql import functions as F
 POINTERS = "_pointers"
 
 
-def _try_read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+POINTER_SCHEMA = "seq bigint, version string"
+
+
+def _try_read(spark: SparkSession, path: str, fmt: str = "parquet",
+              schema: str | None = None) -> DataFrame | None:
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
     try:
-        return spark.read.format(fmt).load(path)
+        return reader.load(path)
     except AnalysisException:
         return None
 
 
 class VersionedTable:
+    """A table whose every write is a new version; the version in use is cached per object."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._resolved = False
+        self._version: str | None = None
+        self._seq = -1
+
+    def _pointers(self) -> DataFrame | None:
+        return _try_read(self.spark, f"{self.root}/{POINTERS}", "json", POINTER_SCHEMA)
 
     def current_version(self) -> str | None:
-        pointers = _try_read(self.spark, f"{self.root}/{POINTERS}", "json")
-        if pointers is None:
-            return None
-        latest = pointers.orderBy(F.col("seq").desc()).select("version").first()
-        return None if latest is None else latest["version"]
+        if not self._resolved:
+            pointers = self._pointers()
+            latest = None if pointers is None else \
+                pointers.orderBy(F.col("seq").desc()).first()
+            if latest is not None:
+                self._version, self._seq = latest["version"], latest["seq"]
+            self._resolved = True
+        return self._version
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -57,10 +75,11 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{version}")
-        pointers = _try_read(self.spark, f"{self.root}/{POINTERS}", "json")
-        seq = 0 if pointers is None else (pointers.agg(F.max("seq")).first()[0] or 0) + 1
-        (self.spark.createDataFrame([(seq, version)], "seq bigint, version string")
+        self.current_version()
+        seq = self._seq + 1
+        (self.spark.createDataFrame([(seq, version)], POINTER_SCHEMA)
          .coalesce(1).write.mode("append").json(f"{self.root}/{POINTERS}"))
+        self._version, self._seq = version, seq
         return version
 
 
