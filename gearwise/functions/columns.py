@@ -6,6 +6,8 @@ code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,19 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def literal(value) -> Column:
+    """A literal; dates and times become a date or a timestamp without time zone.
+
+    Timestamps are written out as text and cast, so neither the Python
+    process's zone nor the session zone can shift them.
+    """
+    if isinstance(value, dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    if isinstance(value, dt.date):
+        return F.lit(value.isoformat()).cast("date")
+    return F.lit(value)
+
+
 def parse_iso_date(c: str | Column) -> Column:
     """Text written exactly as ``YYYY-MM-DD`` and a real calendar day, else null."""
     text = col(c)

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearwise.functions.columns import days_between, money
+from gearwise.functions.columns import days_between, literal, money
 from gearwise.operators.orders import orders_with_totals
 
 CUTOFF = dt.date(2024, 7, 1)
@@ -38,13 +38,12 @@ def churn_features(orders: DataFrame, totals: DataFrame, cutoff: dt.date = CUTOF
                    outcome_end: dt.date = OUTCOME_END,
                    excluded: tuple[int, ...] = SHARED_ACCOUNTS) -> DataFrame:
     """One row per customer with an order before ``cutoff``: features and churn label."""
-    cut = F.lit(dt.datetime.combine(cutoff, dt.time())).cast("timestamp_ntz")
-    end = F.lit(dt.datetime.combine(outcome_end + dt.timedelta(days=1), dt.time())) \
-        .cast("timestamp_ntz")
+    cut = literal(dt.datetime.combine(cutoff, dt.time()))
+    end = literal(dt.datetime.combine(outcome_end + dt.timedelta(days=1), dt.time()))
     base = orders.select("order_id", "customer_id", "order_date") \
         .where(~F.col("customer_id").isin(*excluded))
     history = orders_with_totals(base.where(F.col("order_date") < cut), totals)
-    age = days_between("order_date", F.lit(cutoff))
+    age = days_between("order_date", literal(cutoff))
     feats = history.groupBy("customer_id").agg(
         F.min(age).alias("tenure_days"), F.max(age).alias("_oldest"),
         F.min(age).alias("recency_days"),

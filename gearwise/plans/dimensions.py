@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearwise.functions import labels
-from gearwise.functions.columns import full_name
+from gearwise.functions.columns import full_name, literal
 from gearwise.plans.sales import AS_OF, COST_RATIO, _catalogue
 
 CALENDAR_START = dt.date(2016, 1, 1)
@@ -84,7 +84,7 @@ def dim_time(spark: SparkSession, start: dt.date = CALENDAR_START, as_of: dt.dat
     """
     end = as_of + dt.timedelta(days=horizon_days)
     n_days = (end - start).days
-    d = F.date_add(F.lit(start), F.col("id").cast("int"))
+    d = F.date_add(literal(start), F.col("id").cast("int"))
     days = spark.range(n_days).select(d.alias("date_key"))
     dow = F.weekday("date_key") + 1
     return days.select(

@@ -21,7 +21,7 @@ from gearwise.functions import labels
 from decimal import Decimal
 
 from gearwise.functions.columns import (AMOUNT_TYPE, PRICE_TYPE, QUANTITY_TYPE, days_between,
-                                        money, ratio, round2, year_month)
+                                        literal, money, ratio, round2, year_month)
 from gearwise.operators.joins import broadcast_if_small
 from gearwise.operators.orders import orders_with_totals
 
@@ -69,7 +69,7 @@ def customer_orders(customers: DataFrame, orders: DataFrame, totals: DataFrame,
     people = one_row_per_key(
         customers.select("customer_id", "first_name", "last_name", "email", "phone", "city",
                          "state"), "customer_id")
-    days = days_between("last_order_date", F.lit(as_of))
+    days = days_between("last_order_date", literal(as_of))
     return (people.join(per_customer, "customer_id", "left")
             .select("customer_id", "first_name", "last_name", "email", "phone", "city", "state",
                     F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),

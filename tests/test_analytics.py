@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from frames import duck_frame, duck_with_views
 from gearwise import jobs
+from gearwise.functions.columns import literal
 from gearwise.plans.reference import reference_sql
 
 
@@ -107,12 +108,12 @@ def test_demand_forecast_backtest(spark, sf_dir):
     s = ShopSources(spark, sf_dir)
     fc = analytics.demand_forecast(s.lines, s.orders, as_of=dt.date(2024, 10, 1), horizon=3)
     actual = (s.lines.join(s.orders, "order_id")
-              .where(F.col("order_date") >= F.lit(dt.datetime(2024, 10, 1)))
-              .where(F.col("order_date") < F.lit(dt.datetime(2025, 1, 1)))
+              .where(F.col("order_date") >= literal(dt.datetime(2024, 10, 1)))
+              .where(F.col("order_date") < literal(dt.datetime(2025, 1, 1)))
               .groupBy("product_id").agg(F.sum("quantity").alias("units")))
     last_year = (s.lines.join(s.orders, "order_id")
-                 .where(F.col("order_date") >= F.lit(dt.datetime(2023, 10, 1)))
-                 .where(F.col("order_date") < F.lit(dt.datetime(2024, 1, 1)))
+                 .where(F.col("order_date") >= literal(dt.datetime(2023, 10, 1)))
+                 .where(F.col("order_date") < literal(dt.datetime(2024, 1, 1)))
                  .groupBy("product_id").agg(F.sum("quantity").alias("naive")))
     per_product = fc.groupBy("product_id").agg(F.sum("forecast_units").alias("fc"))
     m = (per_product.join(actual, "product_id", "full").join(last_year, "product_id", "full")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gearwise.functions import labels
-from gearwise.functions.columns import parse_integer_text, parse_iso_date, round2
+from gearwise.functions.columns import literal, parse_integer_text, parse_iso_date, round2
 from gearwise.operators import incremental
 from gearwise.plans.loads import merge_current_orders
 from gearwise.sources.tables import VersionedTable
@@ -141,7 +141,7 @@ def test_label_thresholds(spark, rule, cases):
 
 
 def test_fulfillment_status_all_labels(spark):
-    cut = F.lit(T(2024, 12, 30)).cast("timestamp_ntz")
+    cut = literal(T(2024, 12, 30))
     # made-up order dates: overdue, pending, on time, late, unknown
     data = [(T(2024, 12, 1), None, None), (T(2025, 1, 2), None, None),
             (T(2024, 1, 1), dt.date(2024, 1, 9), dt.date(2024, 1, 9)),
