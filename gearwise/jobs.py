@@ -370,3 +370,14 @@ def warehouse_test_run(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_work_dir(spark, "warehouse")
     warehouse.full_warehouse_build(sources(spark, source_dir), root).collect()
     return warehouse.warehouse_test_run(spark, root)
+
+
+def category_revenue_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category revenue with each sale counted once and store stock counted once."""
+    s = sources(spark, source_dir)
+    return sales.category_revenue(s.categories, s.products, s.lines, s.orders, s.stocks,
+                                  count_each_sale_once=True)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_cohort_retention(sources(spark, source_dir).orders)

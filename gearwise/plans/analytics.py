@@ -369,3 +369,34 @@ def demand_forecast(lines: DataFrame, orders: DataFrame, as_of: dt.date = AS_OF,
                       F.col("level").alias("recent_monthly_units"),
                       index.alias("season_index"),
                       (F.col("level") * index).alias("forecast_units"))
+
+
+# --------------------------------------------------------------------------
+# Customer cohorts
+# --------------------------------------------------------------------------
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Share of each first-order cohort that orders again k months later.
+
+    A customer's cohort is the month of their first order.  For every cohort
+    and month offset with activity: the cohort size, the customers with an
+    order in that month, and their share.  One grouped minimum per customer
+    finds the cohorts; the offsets come from the orders joined to it on
+    customer_id, and the distinct customers per (cohort, offset) are counted
+    after a map-side reduction to one row per (customer, offset).
+    """
+    per_order = orders.select("customer_id", month_index("order_date").alias("m"))
+    first = per_order.groupBy("customer_id").agg(F.min("m").alias("cohort_m"))
+    active = (per_order.join(first, "customer_id")
+              .select("customer_id", "cohort_m", (F.col("m") - F.col("cohort_m")).alias("k"))
+              .distinct())
+    sizes = first.groupBy("cohort_m").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = active.groupBy("cohort_m", "k").agg(F.count(F.lit(1)).alias("active_customers"))
+    month_start = F.make_date(((F.col("cohort_m") - 1) / 12).cast("int"),
+                              (F.col("cohort_m") - 1) % 12 + 1, F.lit(1))
+    return (counts.join(F.broadcast(sizes), "cohort_m")
+            .select(F.date_format(month_start, "yyyy-MM").alias("cohort_month"),
+                    F.col("k").cast("int").alias("months_since_first"),
+                    F.col("cohort_size").cast("bigint"),
+                    F.col("active_customers").cast("bigint"),
+                    ratio("active_customers", "cohort_size").alias("retention_rate")))
