@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gearwise.plans import (analytics, checks, churn, dimensions, inventory, loads, operations,
                             reports, sales, warehouse)
-from gearwise.session import new_work_dir
+from gearwise.session import checkpoint_root, new_work_dir
 from gearwise.sources import ingest
 from gearwise.sources.bundle import ShopSources
 
@@ -312,8 +312,14 @@ def season_weekday_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.season_weekday_sales(s.orders, s.totals, dimensions.dim_time(spark))
 
 
+def _stored_customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer metrics written once to the checkpoint folder, for jobs that read them twice."""
+    checkpoint_root(spark)
+    return customer_orders(spark, source_dir).checkpoint()
+
+
 def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.rfm_segments(customer_orders(spark, source_dir))
+    return analytics.rfm_segments(_stored_customer_metrics(spark, source_dir))
 
 
 def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -381,3 +387,23 @@ def category_revenue_once(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.customer_cohort_retention(sources(spark, source_dir).orders)
+
+
+def stock_coverage_store_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock coverage and advice per position from the store's own units sold."""
+    s = sources(spark, source_dir)
+    return inventory.stock_optimization(s.stocks, s.stores, s.products, s.lines, s.orders,
+                                        store_own_units=True)
+
+
+def category_growth_per_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category growth with its running and rolling measures sequenced per brand."""
+    s = sources(spark, source_dir)
+    return sales.rpt_category_growth(s.orders, s.lines, s.products, s.brands, s.categories,
+                                     sequence_per_brand=True)
+
+
+def rfm_customer_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lifetime value report with scored RFM segments driving the value tier."""
+    metrics = _stored_customer_metrics(spark, source_dir)
+    return analytics.rfm_customer_ltv(metrics, analytics.rfm_segments(metrics))

@@ -400,3 +400,16 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
                     F.col("cohort_size").cast("bigint"),
                     F.col("active_customers").cast("bigint"),
                     ratio("active_customers", "cohort_size").alias("retention_rate")))
+
+
+def rfm_customer_ltv(customer_metrics: DataFrame, segments: DataFrame) -> DataFrame:
+    """The lifetime value report with the scored RFM segment in place of ``Unknown``.
+
+    With a real segment the value tiers (VIP, High, Medium, Low Value) can all
+    occur; everything else follows the lifetime value report.
+    """
+    from gearwise.plans import dimensions, reports
+    dim = (dimensions.dim_customers(customer_metrics).drop("rfm_segment")
+           .join(segments.select("customer_id", "rfm_segment"), "customer_id", "left"))
+    return reports.rpt_customer_ltv(dim).join(
+        segments.select("customer_id", "rfm_segment", "rfm_score"), "customer_id", "left")

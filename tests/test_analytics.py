@@ -123,3 +123,11 @@ def test_demand_forecast_backtest(spark, sf_dir):
     naive_wape = (m["naive"] - m["units"]).abs().sum() / m["units"].sum()
     assert 0.75 <= bias <= 1.25
     assert wape < naive_wape
+
+
+def test_rfm_customer_ltv_uses_scored_segments(spark, sf_dir):
+    ltv = jobs.rfm_customer_ltv(spark, sf_dir)
+    assert ltv.count() == jobs.rpt_customer_ltv(spark, sf_dir).count()
+    tiers = {r.customer_value_tier for r in ltv.select("customer_value_tier").distinct().collect()}
+    assert len(tiers) >= 3
+    assert ltv.where(F.col("rfm_segment").isNull() & (F.col("total_orders") > 0)).count() == 0
