@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,12 @@ class Table:
     rule: str = "rebuild"            # rebuild | replace_by_key | append_after_watermark |
     keys: tuple[str, ...] = ()       # append_new_periods | append_new_or_changed | insert_new_keys
     partition_by: tuple[str, ...] = field(default_factory=tuple)
+    needs: tuple[str, ...] = ()      # stored tables read besides the staged and shared ones
+
+    @property
+    def shared(self) -> bool:
+        """Staged tables and the shared frames every later table reads."""
+        return self.layer == "staging" or self.name.startswith("int_")
 
 
 def _staged(attr: str) -> Builder:
@@ -53,7 +60,7 @@ TABLES: list[Table] = [
     Table("stg_orders", "staging", _staged("order_log")),
     Table("stg_order_items", "staging", _staged("items")),
     Table("int_current_orders", "intermediate", lambda s, t: loads.merge_current_orders(
-        None, t("stg_orders"))),
+        None, t("stg_orders")), needs=("stg_orders",)),
     Table("int_order_totals", "intermediate", lambda s, t: order_totals(s.lines)),
     Table("customer_orders", "intermediate",
           lambda s, t: sales.customer_orders(s.customers, s.orders, s.totals),
@@ -96,7 +103,8 @@ TABLES: list[Table] = [
           lambda s, t: operations.staff_revenue_ranking(s.staffs, s.stores, s.orders, s.totals),
           "replace_by_key", ("staff_id",)),
     Table("dim_customers", "dimension",
-          lambda s, t: dimensions.dim_customers(t("customer_orders"))),
+          lambda s, t: dimensions.dim_customers(t("customer_orders")),
+          needs=("customer_orders",)),
     Table("dim_products", "dimension",
           lambda s, t: dimensions.dim_products(s.products, s.brands, s.categories)),
     Table("dim_stores", "dimension", lambda s, t: dimensions.dim_stores(s.stores)),
@@ -112,16 +120,21 @@ TABLES: list[Table] = [
           lambda s, t: reports.fct_category_performance(sales.category_revenue_groups(
               s.categories, s.products, s.lines, s.orders, s.stocks))),
     Table("fct_product_profitability", "fact",
-          lambda s, t: reports.fct_product_profitability(t("product_profitability"))),
+          lambda s, t: reports.fct_product_profitability(t("product_profitability")),
+          needs=("product_profitability",)),
     Table("fct_inventory", "fact",
-          lambda s, t: inventory.fct_inventory(t("stock_optimization"), s.products)),
+          lambda s, t: inventory.fct_inventory(t("stock_optimization"), s.products),
+          needs=("stock_optimization",)),
     Table("fct_stock_alerts", "fact",
-          lambda s, t: inventory.fct_stock_alerts(t("low_stock_alerts"))),
+          lambda s, t: inventory.fct_stock_alerts(t("low_stock_alerts")),
+          needs=("low_stock_alerts",)),
     Table("fct_operations_performance", "fact",
           lambda s, t: operations.fct_operations_performance(
-              t("order_fulfillment"), t("staff_performance"), t("staff_revenue_ranking"))),
+              t("order_fulfillment"), t("staff_performance"), t("staff_revenue_ranking")),
+          needs=("order_fulfillment", "staff_performance", "staff_revenue_ranking")),
     Table("fct_staff_performance", "fact",
-          lambda s, t: operations.fct_staff_performance(t("staff_performance"))),
+          lambda s, t: operations.fct_staff_performance(t("staff_performance")),
+          needs=("staff_performance",)),
     Table("rpt_sales_summary", "report",
           lambda s, t: sales.rpt_sales_summary(s.orders, s.lines, s.stores, s.products,
                                                s.brands, s.categories),
@@ -131,13 +144,14 @@ TABLES: list[Table] = [
                                                  s.categories)),
     Table("rpt_customer_ltv", "report",
           lambda s, t: reports.rpt_customer_ltv(t("dim_customers")),
-          "append_new_or_changed", ("customer_id", "last_order_date")),
+          "append_new_or_changed", ("customer_id", "last_order_date"), needs=("dim_customers",)),
     Table("rpt_inventory_status", "report",
           lambda s, t: inventory.rpt_inventory_status(s.stocks, s.stores, s.products, s.brands,
                                                       s.categories, s.lines, s.orders),
           "insert_new_keys", ("store_name", "product_name")),
     Table("on_time_rate", "report",
-          lambda s, t: analytics.on_time_rate(t("order_fulfillment"))),
+          lambda s, t: analytics.on_time_rate(t("order_fulfillment")),
+          needs=("order_fulfillment",)),
 ]
 TABLE_BY_NAME = {t.name: t for t in TABLES}
 MART_LAYERS = ("dimension", "fact", "report")
@@ -184,7 +198,7 @@ class Warehouse:
         return self._sources
 
     def write_new(self, table: Table, df: DataFrame) -> None:
-        if table.layer == "staging" or table.name.startswith("int_"):
+        if table.shared:
             self._sources = None
         store = self._store(table)
         if isinstance(store, PartitionedTable):
@@ -204,36 +218,66 @@ def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
                                        "rows_before bigint, rows_after bigint")
 
 
-def full_warehouse_build(src: ShopSources, root: str,
-                         run_ts: dt.datetime | None = None) -> DataFrame:
+# Concurrent table builds, as many as the project's build threads.
+BUILD_THREADS = 4
+SHARED_NAMES = tuple(t.name for t in TABLES if t.shared)
+
+
+def _dependencies(table: Table) -> set[str]:
+    deps = set(table.needs)
+    if not table.shared:
+        deps |= set(SHARED_NAMES)
+    return deps
+
+
+def _run_in_order(step: Callable[[Table], tuple], threads: int) -> list[tuple]:
+    """Run ``step`` for every table once all tables it reads are done; independent
+    tables run as concurrent Spark jobs."""
+    done: dict[str, tuple] = {}
+    pending = list(TABLES)
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        running = {}
+        while pending or running:
+            for table in [t for t in pending if _dependencies(t) <= done.keys()]:
+                pending.remove(table)
+                running[pool.submit(step, table)] = table
+            finished, _ = wait(running, return_when=FIRST_COMPLETED)
+            for future in finished:
+                done[running.pop(future).name] = future.result()
+    return [done[t.name] for t in TABLES]
+
+
+def full_warehouse_build(src: ShopSources, root: str, run_ts: dt.datetime | None = None,
+                         threads: int = BUILD_THREADS) -> DataFrame:
     """Rebuild every table from the raw sources in dependency order; one row per table."""
     run_ts = run_ts or dt.datetime.now()
     wh = Warehouse(src.spark, root)
-    rows = []
-    for table in TABLES:
-        staged_phase = table.layer == "staging" or table.name.startswith("int_")
-        source = src if staged_phase else wh.sources()
+
+    def build(table: Table) -> tuple:
+        source = src if table.shared else wh.sources()
         wh.write_new(table, _built(table, source, wh.read, run_ts))
-        rows.append((table.name, table.layer, "rebuild", None, wh.count(table.name)))
-    return _summary(src.spark, rows)
+        return (table.name, table.layer, "rebuild", None, wh.count(table.name))
+
+    return _summary(src.spark, _run_in_order(build, threads))
 
 
 def incremental_warehouse_refresh(src: ShopSources, root: str,
-                                  run_ts: dt.datetime | None = None) -> DataFrame:
+                                  run_ts: dt.datetime | None = None,
+                                  threads: int = BUILD_THREADS) -> DataFrame:
     """Refresh every stored table from new sources with its load rule; one row per table."""
     run_ts = run_ts or dt.datetime.now()
     wh = Warehouse(src.spark, root)
-    rows = []
-    for table in TABLES:
+
+    def refresh(table: Table) -> tuple:
         before = wh.count(table.name)
         if table.rule == "rebuild" or table.layer == "staging":
-            staged_phase = table.layer == "staging" or table.name.startswith("int_")
-            wh.write_new(table, _built(table, src if staged_phase else wh.sources(), wh.read,
+            wh.write_new(table, _built(table, src if table.shared else wh.sources(), wh.read,
                                        run_ts))
         else:
             _apply_rule(wh, table, _built(table, wh.sources(), wh.read, run_ts))
-        rows.append((table.name, table.layer, table.rule, before, wh.count(table.name)))
-    return _summary(src.spark, rows)
+        return (table.name, table.layer, table.rule, before, wh.count(table.name))
+
+    return _summary(src.spark, _run_in_order(refresh, threads))
 
 
 def _apply_rule(wh: Warehouse, table: Table, incoming: DataFrame) -> None:
