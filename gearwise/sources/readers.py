@@ -15,10 +15,14 @@ def read_source(spark: SparkSession, name: str, location: str,
                 fmt: str = "parquet") -> DataFrame:
     """Scan one raw extract with its declared schema.
 
-    ``fmt`` may be ``parquet`` (one file or folder per table) or ``csv`` (with a
-    header line), the two layouts the extracts arrive in.
+    ``fmt`` may be ``parquet`` (one file or folder per table), ``csv`` (with a
+    header line) or ``table`` (a catalog table ``location.name``, cast to the
+    declared schema).
     """
     schema = RAW_SCHEMAS[name]
+    if fmt == "table":
+        table = spark.table(f"{location}.{name}" if location else name)
+        return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in schema])
     reader = spark.read.schema(schema)
     path = source_path(location, name, fmt)
     if fmt == "csv":

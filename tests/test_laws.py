@@ -174,3 +174,16 @@ def test_corrected_readings_run_and_reconcile(spark, sf_dir):
                                           s.categories, sequence_per_brand=True)
     assert per_brand.where(F.col("revenue_ytd") < F.col("net_revenue") - 1e-6).count() \
         <= per_brand.where(F.col("net_revenue") < 0).count() * 12
+
+
+def test_read_source_formats_agree(spark, sf_dir, tmp_path):
+    from gearwise.sources.readers import read_source
+    from gearwise.sources.staging import clean_stores
+    parquet = read_source(spark, "shop_stores", sf_dir)
+    parquet.write.option("header", "true").csv(str(tmp_path / "shop_stores.csv"))
+    from_csv = read_source(spark, "shop_stores", str(tmp_path), "csv")
+    parquet.createOrReplaceTempView("shop_stores")
+    from_table = read_source(spark, "shop_stores", None, "table")
+    want = sorted(map(str, clean_stores(parquet).collect()))
+    assert sorted(map(str, clean_stores(from_table).collect())) == want
+    assert clean_stores(from_csv).count() == len(want)
