@@ -418,3 +418,21 @@ def warehouse_test_run(spark: SparkSession, root: str,
     results = quality.union_all(frames)
     return results.withColumn(
         "status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
+
+
+# Stored tables and the column holding their net revenue, for reconciliation.
+REVENUE_COLUMNS = {
+    "fct_sales": "net_amount", "customer_orders": "total_amount",
+    "product_performance": "total_revenue", "store_performance": "total_revenue",
+    "monthly_store_trends": "total_revenue", "order_fulfillment": "order_total",
+    "staff_performance": "total_sales_revenue", "rpt_sales_summary": "net_revenue",
+    "rpt_category_growth": "net_revenue",
+}
+
+
+def warehouse_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Total net revenue of each stored output, read from the built tables."""
+    from gearwise.plans.checks import revenue_reconciliation
+    wh = Warehouse(spark, root)
+    return revenue_reconciliation({name: (wh.read(name), column)
+                                   for name, column in REVENUE_COLUMNS.items()})
