@@ -422,14 +422,16 @@ def rpt_category_growth(orders: DataFrame, lines: DataFrame, products: DataFrame
     prev = F.lag("net").over(seq)
     # Running and rolling sums stay exact; the mean is the exact sum over the row count.
     rolling = ratio(F.sum("net").over(last12), F.count("net").over(last12))
-    out = (g.select("year", "month", "category_name", "brand_name", "price_tier",
+    # The (category, tier) windows run first; the year-to-date window's keys
+    # extend theirs, so it reuses the same partitioning and adds only a sort.
+    out = (g.select("year", "month", "category_name", "brand_name", "price_tier", "net",
                     money("net").alias("net_revenue"),
                     F.col("total_orders").cast("bigint").alias("total_orders"),
-                    money(F.sum("net").over(ytd)).alias("revenue_ytd"),
                     money(F.col("net") - prev).alias("revenue_growth_abs"),
                     money(prev).alias("_prev"),
                     rolling.alias("revenue_12m_rolling_avg"))
-           .withColumn("_prev_avg", F.lag("revenue_12m_rolling_avg").over(seq)))
+           .withColumn("_prev_avg", F.lag("revenue_12m_rolling_avg").over(seq))
+           .withColumn("revenue_ytd", money(F.sum("net").over(ytd))))
     return out.select(
         F.format_string("%04d-%02d", "year", "month").alias("year_month"),
         "category_name", "brand_name", "price_tier", "net_revenue", "total_orders",
