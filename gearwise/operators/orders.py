@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 
 from gearwise.functions.columns import discount_amount, gross_amount, net_amount
 
-ORDER_COLUMNS = ("order_id", "customer_id", "staff_id", "store_id", "order_status",
-                 "order_date", "required_date", "shipped_date", "extracted_at")
-
-
 def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
     """Keep, per non-null ``key``, the row with the greatest ``version``.
 

@@ -317,12 +317,6 @@ def category_revenue(categories: DataFrame, products: DataFrame, lines: DataFram
 # Sales fact and monthly summary
 # --------------------------------------------------------------------------
 
-FACT_COLUMNS = ("item_id", "order_id", "customer_id", "product_id", "staff_id", "store_id",
-                "order_date", "quantity", "list_price", "discount", "gross_amount",
-                "discount_amount", "net_amount", "order_year", "order_month", "order_day",
-                "order_year_month", "order_status", "required_date", "shipped_date")
-
-
 def fct_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Priced order lines joined to their (current) order; lines of unknown orders drop out."""
     return (lines.join(orders.drop("extracted_at"), "order_id")
