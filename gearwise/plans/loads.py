@@ -32,7 +32,7 @@ def load_sales_fact(src: ShopSources, target: str) -> DataFrame:
     facts = (sales.fct_sales(src.lines, src.orders)
              .select(*SALES_FACT_COLUMNS, "order_year_month"))
     new = incremental.append_after_watermark(table.read(), facts, "order_date",
-                                             FIRST_WATERMARK)
+                                             FIRST_WATERMARK, partition="order_year_month")
     table.append(new)
     return table.read()
 

@@ -288,7 +288,8 @@ def _apply_rule(wh: Warehouse, table: Table, incoming: DataFrame) -> None:
         store.write(incremental.replace_by_key(existing, incoming, keys))
     elif table.rule == "append_after_watermark":
         store.append(incremental.append_after_watermark(existing, incoming, keys[0],
-                                                        loads.FIRST_WATERMARK))
+                                                        loads.FIRST_WATERMARK,
+                                                        partition=table.partition_by[0]))
     elif table.rule == "append_new_periods":
         store.append(incremental.append_new_periods(existing, incoming, keys[0],
                                                     loads.FIRST_PERIOD))

@@ -187,3 +187,14 @@ def test_read_source_formats_agree(spark, sf_dir, tmp_path):
     want = sorted(map(str, clean_stores(parquet).collect()))
     assert sorted(map(str, clean_stores(from_table).collect())) == want
     assert clean_stores(from_csv).count() == len(want)
+
+
+def test_partitioned_watermark_reads_newest_partition(spark, tmp_path):
+    # made-up stored facts in two month partitions
+    facts = spark.createDataFrame([(T(2021, 1, 3), "2021-01"), (T(2021, 2, 7), "2021-02"),
+                                   (T(2021, 2, 1), "2021-02")], "d timestamp_ntz, ym string")
+    facts.write.partitionBy("ym").parquet(str(tmp_path / "f"))
+    stored = spark.read.parquet(str(tmp_path / "f"))
+    assert incremental.watermark(stored, "d", partition="ym") == T(2021, 2, 7)
+    assert incremental.watermark(stored, "d") == T(2021, 2, 7)
+    assert incremental.watermark(None, "d", T(1900, 1, 1), "ym") == T(1900, 1, 1)
