@@ -181,7 +181,7 @@ def fct_stock_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_operations_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = sources(spark, source_dir)
+    s = sources(spark, source_dir).shared()
     return operations.fct_operations_performance(
         operations.order_fulfillment(s.orders, s.customers, s.staffs, s.stores, s.totals),
         operations.staff_performance(s.staffs, s.stores, s.orders, s.totals),
@@ -253,23 +253,37 @@ def category_growth_non_negative(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def report_relationship_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir).shared()
     return checks.report_relationship_checks(
-        rpt_category_growth(spark, source_dir), rpt_sales_summary(spark, source_dir),
-        rpt_inventory_status(spark, source_dir), dim_products(spark, source_dir),
-        dim_stores(spark, source_dir))
+        sales.rpt_category_growth(s.orders, s.lines, s.products, s.brands, s.categories),
+        sales.rpt_sales_summary(s.orders, s.lines, s.stores, s.products, s.brands, s.categories),
+        inventory.rpt_inventory_status(s.stocks, s.stores, s.products, s.brands, s.categories,
+                                       s.lines, s.orders),
+        dimensions.dim_products(s.products, s.brands, s.categories),
+        dimensions.dim_stores(s.stores))
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir).shared()
     return checks.revenue_reconciliation({
-        "fct_sales": (fct_sales(spark, source_dir), "net_amount"),
-        "customer_orders": (customer_orders(spark, source_dir), "total_amount"),
-        "product_performance": (product_performance(spark, source_dir), "total_revenue"),
-        "store_performance": (store_performance(spark, source_dir), "total_revenue"),
-        "monthly_store_trends": (monthly_store_trends(spark, source_dir), "total_revenue"),
-        "order_fulfillment": (order_fulfillment(spark, source_dir), "order_total"),
-        "staff_performance": (staff_performance(spark, source_dir), "total_sales_revenue"),
-        "rpt_sales_summary": (rpt_sales_summary(spark, source_dir), "net_revenue"),
-        "rpt_category_growth": (rpt_category_growth(spark, source_dir), "net_revenue"),
+        "fct_sales": (sales.fct_sales(s.lines, s.orders), "net_amount"),
+        "customer_orders": (sales.customer_orders(s.customers, s.orders, s.totals),
+                            "total_amount"),
+        "product_performance": (sales.product_performance(s.products, s.brands, s.categories,
+                                                          s.lines, s.orders), "total_revenue"),
+        "store_performance": (sales.store_performance(s.stores, s.orders, s.totals),
+                              "total_revenue"),
+        "monthly_store_trends": (sales.monthly_store_trends(s.orders, s.stores, s.totals),
+                                 "total_revenue"),
+        "order_fulfillment": (operations.order_fulfillment(s.orders, s.customers, s.staffs,
+                                                           s.stores, s.totals), "order_total"),
+        "staff_performance": (operations.staff_performance(s.staffs, s.stores, s.orders,
+                                                           s.totals), "total_sales_revenue"),
+        "rpt_sales_summary": (sales.rpt_sales_summary(s.orders, s.lines, s.stores, s.products,
+                                                      s.brands, s.categories), "net_revenue"),
+        "rpt_category_growth": (sales.rpt_category_growth(s.orders, s.lines, s.products,
+                                                          s.brands, s.categories),
+                                "net_revenue"),
     })
 
 

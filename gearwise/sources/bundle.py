@@ -39,6 +39,20 @@ class ShopSources:
         merged.update(frames)
         return ShopSources(self.spark, self.location, self.fmt, merged)
 
+    def shared(self) -> "ShopSources":
+        """The same sources with current orders and order totals computed once.
+
+        Both frames are checkpointed into the shared checkpoint folder, so a job
+        that builds several outputs from them reads them instead of re-deriving
+        them per output, and a lost executor does not replay the order log.
+        """
+        from gearwise.session import checkpoint_root
+        checkpoint_root(self.spark)
+        copy = ShopSources(self.spark, self.location, self.fmt, dict(self._raw))
+        copy.__dict__["orders"] = self.orders.checkpoint()
+        copy.__dict__["totals"] = self.totals.checkpoint()
+        return copy
+
     @cached_property
     def brands(self) -> DataFrame:
         return staging.clean_brands(self.raw("shop_brands"))
