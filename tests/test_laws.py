@@ -198,3 +198,15 @@ def test_partitioned_watermark_reads_newest_partition(spark, tmp_path):
     assert incremental.watermark(stored, "d", partition="ym") == T(2021, 2, 7)
     assert incremental.watermark(stored, "d") == T(2021, 2, 7)
     assert incremental.watermark(None, "d", T(1900, 1, 1), "ym") == T(1900, 1, 1)
+
+
+def test_write_table_and_publish_view(spark, sf_dir, tmp_path):
+    from gearwise import jobs
+    from gearwise.sources.readers import publish_view, write_table
+    summary = jobs.rpt_sales_summary(spark, sf_dir)
+    target = write_table(summary, str(tmp_path / "summary"), ["year_month"])
+    stored = spark.read.parquet(target)
+    assert stored.count() == summary.count()
+    publish_view(stored, "sales_summary_view")
+    months = spark.sql("SELECT count(DISTINCT year_month) AS n FROM sales_summary_view").first().n
+    assert months == summary.select("year_month").distinct().count()
