@@ -1,16 +1,16 @@
-"""Streaming maintenance of current orders and of store daily revenue.
+"""Streaming maintenance of the current-orders table.
 
-Both jobs keep per-order state in Spark's state store (one row per order_id,
-partitioned by key across the cluster) and write only the orders that
+The job keeps per-order state in Spark's state store (one row per order_id,
+partitioned by key across the cluster) and writes only the orders that
 changed in each micro-batch to a change log.  The change log is partitioned
 by micro-batch id and each batch overwrites exactly its own partition, so a
 batch replayed after a restart rewrites the same rows instead of adding
 them again.  Progress and state live in the checkpoint folder; a restarted
 query resumes from the last committed batch.
 
-The current tables are the latest row per order_id over the change log
-(:func:`read_latest`), and daily revenue is an aggregate over the current
-order and line tables.
+The current table is the latest row per order_id over the change log
+(:func:`read_latest`).  Store daily revenue is maintained by its own
+stateful operator in :mod:`gearwise.streaming.daily_revenue`.
 """
 
 from __future__ import annotations
@@ -18,10 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwise.functions.columns import money
-from gearwise.operators.orders import latest_version, priced_lines
+from gearwise.operators.orders import latest_version
 from gearwise.sources.schemas import RAW_SCHEMAS
-from gearwise.sources.staging import clean_order_items, clean_orders
+from gearwise.sources.staging import clean_orders
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_status", "order_date", "required_date",
                  "shipped_date", "store_id", "staff_id", "extracted_at"]
@@ -60,14 +59,6 @@ def latest_orders_stream(raw_orders: DataFrame) -> DataFrame:
     return latest_version(staged.select(*ORDER_COLUMNS), "order_id", "extracted_at")
 
 
-def line_totals_stream(raw_items: DataFrame) -> DataFrame:
-    """Streaming aggregate: running units, net amount and line count per order."""
-    lines = priced_lines(clean_order_items(raw_items))
-    return lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines"),
-                                         F.sum("quantity").alias("items"),
-                                         F.sum("net").alias("net"))
-
-
 def run_current_orders(spark: SparkSession, orders_path: str, log_path: str,
                        checkpoint: str, files_per_batch: int | None = 1) -> None:
     """Consume every order extract file available now, then stop (resumable)."""
@@ -76,13 +67,6 @@ def run_current_orders(spark: SparkSession, orders_path: str, log_path: str,
     _run(stream, log_path, checkpoint, "current_orders")
 
 
-def run_line_totals(spark: SparkSession, items_path: str, log_path: str, checkpoint: str,
-                    files_per_batch: int | None = 1) -> None:
-    stream = line_totals_stream(_read_stream(spark, "shop_order_items", items_path,
-                                             files_per_batch))
-    _run(stream, log_path, checkpoint, "order_line_totals")
-
-
 def read_latest(spark: SparkSession, log_path: str) -> DataFrame:
     """Current rows of a change log: per order_id, the row of the latest micro-batch."""
     log = spark.read.parquet(log_path)
@@ -93,14 +77,3 @@ def read_current_orders(spark: SparkSession, log_path: str) -> DataFrame:
     return (read_latest(spark, log_path)
             .withColumn("order_status", F.col("order_status").cast("string"))
             .select(*ORDER_COLUMNS))
-
-
-def store_daily_revenue(current_orders: DataFrame, line_totals: DataFrame) -> DataFrame:
-    """Revenue per store and order day over orders with at least one line."""
-    return (current_orders.select("order_id", "store_id",
-                                  F.to_date("order_date").alias("order_day"))
-            .join(line_totals, "order_id")
-            .groupBy("store_id", "order_day")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
-                 F.sum("items").cast("bigint").alias("items"),
-                 money(F.sum("net")).alias("net_revenue")))
