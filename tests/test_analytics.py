@@ -17,9 +17,15 @@ def duck(sf_dir):
     return duck_with_views(sf_dir)
 
 
-def test_approx_distinct_customers_within_bounds(spark, sf_dir, duck):
-    got = jobs.approx_distinct_customers(spark, sf_dir).toPandas()
-    exact = duck_frame(duck, reference_sql("current_orders"))
+@pytest.fixture(params=["sf0.01", "odd"])
+def any_dir(request, sf_dir):
+    from pathlib import Path
+    return str(Path(sf_dir).parent / request.param)
+
+
+def test_approx_distinct_customers_within_bounds(spark, any_dir):
+    got = jobs.approx_distinct_customers(spark, any_dir).toPandas()
+    exact = duck_frame(duck_with_views(any_dir), reference_sql("current_orders"))
     exact["year_month"] = exact["order_date"].dt.strftime("%Y-%m")
     truth = (exact.groupby(["store_id", "year_month"])
              .agg(orders=("order_id", "size"), n=("customer_id", "nunique")).reset_index())
@@ -32,9 +38,9 @@ def test_approx_distinct_customers_within_bounds(spark, sf_dir, duck):
     assert (rel <= 0.05).all()
 
 
-def test_order_value_quantiles_within_rank_bounds(spark, sf_dir, duck):
-    got = jobs.approx_order_value_quantiles(spark, sf_dir).toPandas().set_index("store_id")
-    lines = duck.execute(reference_sql("fct_sales")).df()
+def test_order_value_quantiles_within_rank_bounds(spark, any_dir):
+    got = jobs.approx_order_value_quantiles(spark, any_dir).toPandas().set_index("store_id")
+    lines = duck_with_views(any_dir).execute(reference_sql("fct_sales")).df()
     per_order = lines.groupby(["store_id", "order_id"])["net_amount"].sum().reset_index()
     for store, grp in per_order.groupby("store_id"):
         v = np.sort(grp["net_amount"].to_numpy())
@@ -46,10 +52,10 @@ def test_order_value_quantiles_within_rank_bounds(spark, sf_dir, duck):
             assert v[lo - 1] - 1e-9 <= got.loc[store, col] <= v[hi - 1] + 1e-9
 
 
-def test_order_sample_by_store_counts(spark, sf_dir):
-    orders = jobs.current_orders(spark, sf_dir)
-    sample = jobs.order_sample_by_store(spark, sf_dir)
-    again = jobs.order_sample_by_store(spark, sf_dir)
+def test_order_sample_by_store_counts(spark, any_dir):
+    orders = jobs.current_orders(spark, any_dir)
+    sample = jobs.order_sample_by_store(spark, any_dir)
+    again = jobs.order_sample_by_store(spark, any_dir)
     assert sorted(r.order_id for r in sample.collect()) == sorted(r.order_id for r in again.collect())
     assert sample.count() == sample.select("order_id").distinct().count()
     n = {r.store_id: r["count"] for r in orders.groupBy("store_id").count().collect()}
