@@ -264,8 +264,12 @@ def report_relationship_checks(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = sources(spark, source_dir).shared()
-    return checks.revenue_reconciliation({
+    return checks.revenue_reconciliation(revenue_outputs(sources(spark, source_dir).shared()))
+
+
+def revenue_outputs(s: ShopSources) -> dict[str, tuple[DataFrame, str]]:
+    """The outputs whose net revenue should agree, each with its revenue column."""
+    return {
         "fct_sales": (sales.fct_sales(s.lines, s.orders), "net_amount"),
         "customer_orders": (sales.customer_orders(s.customers, s.orders, s.totals),
                             "total_amount"),
@@ -284,7 +288,7 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         "rpt_category_growth": (sales.rpt_category_growth(s.orders, s.lines, s.products,
                                                           s.brands, s.categories),
                                 "net_revenue"),
-    })
+    }
 
 
 # ---- analytics -------------------------------------------------------------

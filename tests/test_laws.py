@@ -210,3 +210,29 @@ def test_write_table_and_publish_view(spark, sf_dir, tmp_path):
     publish_view(stored, "sales_summary_view")
     months = spark.sql("SELECT count(DISTINCT year_month) AS n FROM sales_summary_view").first().n
     assert months == summary.select("year_month").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_revenue_reconciles_without_orphans(spark, sf_dir, folder):
+    from pathlib import Path
+
+    from gearwise import jobs
+    from gearwise.plans import checks
+    from gearwise.sources.bundle import ShopSources
+    base = ShopSources(spark, str(Path(sf_dir).parent / folder))
+    # the test's own input: orders whose customer, store and employee exist, and lines
+    # whose order and product exist
+    orders = (base.raw("shop_orders")
+              .join(base.customers.select("customer_id").distinct(), "customer_id", "left_semi")
+              .join(base.stores.select("store_id"), "store_id", "left_semi")
+              .join(base.staffs.select("staff_id"), "staff_id", "left_semi"))
+    kept = orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    items = (base.raw("shop_order_items").join(kept, "order_id", "left_semi")
+             .join(base.products.select("product_id"), "product_id", "left_semi"))
+    clean = base.with_raw(shop_orders=orders, shop_order_items=items)
+    totals = {r.output_name: r.total_net_revenue for r in
+              checks.revenue_reconciliation(jobs.revenue_outputs(clean)).collect()}
+    assert len(totals) == 9
+    # the report sums double outputs; fan-out or orphans would differ far more than this
+    reference = totals["fct_sales"]
+    assert all(v == pytest.approx(reference, rel=1e-12) for v in totals.values()), totals
