@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from gearwise.operators.orders import priced_lines
 from gearwise.sources.schemas import RAW_SCHEMAS
 from gearwise.sources.staging import clean_order_items, clean_orders
+from gearwise.streaming.orders import start
 
 MONEY_UNITS = 100_000_000
 EVENT_COLUMNS = ["order_id", "o_ext", "store_id", "order_day", "items", "net_units", "n_lines"]
@@ -112,8 +113,8 @@ def _delta_writer(log_path: str):
 
 def run_store_daily_revenue(spark: SparkSession, orders_path: str, items_path: str,
                             log_path: str, checkpoint: str,
-                            files_per_batch: int | None = 1) -> None:
-    """Consume every order and line file available now, then stop (resumable)."""
+                            files_per_batch: int | None = 1, trigger: dict | None = None):
+    """Consume the order and line files (all available now, by default), resumably."""
     def read(name, path):
         reader = spark.readStream.schema(RAW_SCHEMAS[name])
         if files_per_batch:
@@ -122,11 +123,11 @@ def run_store_daily_revenue(spark: SparkSession, orders_path: str, items_path: s
 
     events = (order_events(read("shop_orders", orders_path))
               .unionByName(line_events(read("shop_order_items", items_path))))
-    query = (revenue_deltas(events).writeStream.outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_delta_writer(log_path))
-             .trigger(availableNow=True).queryName("store_daily_revenue").start())
-    query.awaitTermination()
+    writer = (revenue_deltas(events).writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(_delta_writer(log_path))
+              .queryName("store_daily_revenue"))
+    return start(writer, trigger)
 
 
 def read_store_daily_revenue(spark: SparkSession, log_path: str) -> DataFrame:

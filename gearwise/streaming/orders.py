@@ -42,14 +42,25 @@ def _change_log_writer(log_path: str):
     return write
 
 
-def _run(df: DataFrame, log_path: str, checkpoint: str, name: str) -> None:
-    query = (df.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_change_log_writer(log_path))
-             .trigger(availableNow=True)
-             .queryName(name)
-             .start())
-    query.awaitTermination()
+def start(writer, trigger: dict | None):
+    """Start a stream: drain what is available and wait (default), or run with ``trigger``.
+
+    ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``, for
+    example ``{"processingTime": "1 minute"}``; the running query is returned.
+    """
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    if trigger is None:
+        query.awaitTermination()
+    return query
+
+
+def _run(df: DataFrame, log_path: str, checkpoint: str, name: str,
+         trigger: dict | None = None):
+    writer = (df.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(_change_log_writer(log_path))
+              .queryName(name))
+    return start(writer, trigger)
 
 
 def latest_orders_stream(raw_orders: DataFrame) -> DataFrame:
@@ -60,11 +71,12 @@ def latest_orders_stream(raw_orders: DataFrame) -> DataFrame:
 
 
 def run_current_orders(spark: SparkSession, orders_path: str, log_path: str,
-                       checkpoint: str, files_per_batch: int | None = 1) -> None:
-    """Consume every order extract file available now, then stop (resumable)."""
+                       checkpoint: str, files_per_batch: int | None = 1,
+                       trigger: dict | None = None):
+    """Consume the order extract files (all available now, by default), resumably."""
     stream = latest_orders_stream(_read_stream(spark, "shop_orders", orders_path,
                                                files_per_batch))
-    _run(stream, log_path, checkpoint, "current_orders")
+    return _run(stream, log_path, checkpoint, "current_orders", trigger)
 
 
 def read_latest(spark: SparkSession, log_path: str) -> DataFrame:

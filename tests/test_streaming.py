@@ -55,3 +55,16 @@ def test_current_orders_keep_latest_version_across_restarts(spark, tmp_path):
     got = {r.order_id: (r.order_status, r.extracted_at)
            for r in current.read_current_orders(spark, log).collect()}
     assert got == {1: ("4", T(2024, 5, 9)), 2: ("4", T(2024, 5, 4))}
+
+
+def test_current_orders_with_a_running_trigger(spark, tmp_path):
+    orders, log, ckpt = str(tmp_path / "orders"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    _land(spark, [_order(5, 10, 1, T(2024, 5, 9)), _order(6, 11, 2, T(2024, 5, 9))],
+          "shop_orders", orders)
+    query = current.run_current_orders(spark, orders, log, ckpt,
+                                       trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.order_id for r in current.read_current_orders(spark, log).collect()) == [5, 6]
