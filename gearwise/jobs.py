@@ -490,3 +490,9 @@ def rfm_customer_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lifetime value report with scored RFM segments driving the value tier."""
     metrics = _stored_customer_metrics(spark, source_dir)
     return analytics.rfm_customer_ltv(metrics, analytics.rfm_segments(metrics))
+
+
+def store_staff_productivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and net revenue per store and month, per currently active employee."""
+    s = sources(spark, source_dir)
+    return analytics.store_staff_productivity(s.orders, s.totals, s.staffs)

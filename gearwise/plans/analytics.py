@@ -413,3 +413,27 @@ def rfm_customer_ltv(customer_metrics: DataFrame, segments: DataFrame) -> DataFr
            .join(segments.select("customer_id", "rfm_segment"), "customer_id", "left"))
     return reports.rpt_customer_ltv(dim).join(
         segments.select("customer_id", "rfm_segment", "rfm_score"), "customer_id", "left")
+
+
+def store_staff_productivity(orders: DataFrame, totals: DataFrame,
+                             staffs: DataFrame) -> DataFrame:
+    """Orders and net revenue per store and month, per currently active employee.
+
+    Sales are aggregated at order grain per (store, month); the active head
+    count per store (a fixed-size table) is joined to that small result.  The
+    active flag is the current one, so the ratio compares stores on today's
+    staffing.
+    """
+    monthly = (orders.select("order_id", "store_id", "order_date")
+               .join(totals.select("order_id", "net"), "order_id", "left")
+               .groupBy("store_id", year_month("order_date").alias("year_month"))
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum("net").alias("_net")))
+    active = broadcast_if_small(staffs.where(F.col("active") == 1).groupBy("store_id")
+                                .agg(F.count(F.lit(1)).alias("active_staff")))
+    net = F.coalesce(money("_net"), F.lit(0.0))
+    staff = F.coalesce("active_staff", F.lit(0)).cast("bigint")
+    return (monthly.join(active, "store_id", "left")
+            .select("store_id", "year_month", F.col("orders").cast("bigint"),
+                    net.alias("net_revenue"), staff.alias("active_staff"),
+                    ratio(net, staff).alias("revenue_per_active_staff"),
+                    ratio("orders", staff).alias("orders_per_active_staff")))
