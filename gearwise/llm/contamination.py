@@ -17,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearwise.llm.words import columns_of, window_hashes, word_hashes
+from gearwise.llm.words import columns_of, filter_of, may_hold, window_hashes, word_hashes
 from gearwise.session import checkpoint_root
 
 WIDTH, LEAST_WORDS = 8, 5
-FILTER_BITS = 24
 #: Units that follow a number, in lower case.
 UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg t lb oz ml cl l s sec min h hr hrs ms hz khz mhz ghz w kw mw v a j kj c f k "
@@ -80,8 +79,7 @@ def _template_windows(batches: Iterator[pa.RecordBatch], only: np.ndarray | None
             literal = np.cumsum(np.concatenate([[0], kinds == _LITERAL]))
             use = literal[WIDTH:] - literal[:-WIDTH] >= LEAST_WORDS
             if only is not None:
-                bit = windows & np.uint64(2**FILTER_BITS - 1)
-                use &= (only[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                use &= may_hold(only, windows.view(np.int64))
             for start in np.flatnonzero(use).tolist():
                 slots = [_EDGES.sub("", words[i]).lower() if kinds[i] else None for i in range(start, start + WIDTH)]
                 found.append((key, start, int(windows[start].view(np.int64)), slots))
@@ -109,7 +107,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     checkpoint_root(spark)
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("id is not null")
     known = items.mapInArrow(lambda batches: _template_windows(batches, None), _SCHEMA).checkpoint()
-    present = _filter_of(known)
+    present = filter_of(known, "window")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     windows = texts.mapInArrow(lambda batches: _template_windows(batches, present), _SCHEMA)
     sizes = items.select(F.col("id").alias("item"),
@@ -126,17 +124,3 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "start",
                     covered.cast("long").alias("words"), F.size(pairs).cast("long").alias("slots"), "size")
             .where(F.col("words") >= F.least(F.lit(least_run), "size")).drop("size").distinct())
-
-
-def _filter_of(windows: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with the low bits of each window's hash, so that tasks can drop most others early."""
-    low = F.col("window").bitwiseAND(F.lit(2**FILTER_BITS - 1))
-    parts = (windows.groupBy(F.bitmap_bucket_number(low).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(low)).alias("bits")).collect())
-    found = np.zeros(2**FILTER_BITS // 8, np.uint8)
-    for row in parts:
-        # bucket p holds the values from (p - 1) * 32768 + 1; position 0 is its first value
-        bits = np.flatnonzero(np.unpackbits(np.frombuffer(bytes(row.bits), np.uint8), bitorder="little"))
-        values = (row.part - 1) * 32768 + 1 + bits if row.part > 0 else -(row.part * 32768 + bits)
-        np.bitwise_or.at(found, values >> 3, (1 << (values & 7)).astype(np.uint8))
-    return found

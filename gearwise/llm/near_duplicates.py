@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gearwise.llm.components import connected_components
-from gearwise.llm.words import columns_of, lower_words, mix, window_hashes, word_hashes
+from gearwise.llm.words import columns_of, filter_of, lower_words, may_hold, mix, window_hashes, word_hashes
 from gearwise.session import checkpoint_root
 
 BANDS, BAND_ROWS = 24, 4
@@ -132,11 +132,13 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             ["id", "n_shingles", "digest", "bands", "signature"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for ids, texts in columns_of(batches, 500):
-        sets = [shingle_set(text, width).view(np.int64) for text in texts]
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
-                                         ["id", "shingles"])
+def _sets(batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        batch = batch.filter(pa.array(may_hold(wanted, batch["id"].fill_null(0).to_numpy(zero_copy_only=False))))
+        for ids, texts in columns_of([batch], 500):
+            sets = [shingle_set(text, width).view(np.int64) for text in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                                             ["id", "shingles"])
 
 
 def _similar(a: Column, b: Column, similarity: float) -> Column:
@@ -148,8 +150,9 @@ def _similar(a: Column, b: Column, similarity: float) -> Column:
 
 
 def _shingles(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    return texts.join(ids, "id", "left_semi").mapInArrow(
-        lambda batches: _sets(batches, width), "id long, shingles array<long>")
+    """Shingle sets of these documents, and of a few others that a join on the id has to drop."""
+    wanted = filter_of(ids, "id")
+    return texts.mapInArrow(lambda batches: _sets(batches, width, wanted), "id long, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:

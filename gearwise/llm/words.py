@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -51,3 +51,26 @@ def columns_of(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[
 def remainder(key: Column, divisor: int) -> Column:
     """crc32 of a key's decimal text, modulo ``divisor``: a split that never depends on row order."""
     return F.crc32(key.cast("string").cast("binary")) % divisor
+
+
+FILTER_BITS = 24
+
+
+def filter_of(values: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of fixed size with the low bits of an integer column, so that tasks can drop most other rows early."""
+    low = F.col(column).bitwiseAND(F.lit(2**FILTER_BITS - 1))
+    parts = (values.where(F.col(column).isNotNull()).groupBy(F.bitmap_bucket_number(low).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(low)).alias("bits")).collect())
+    found = np.zeros(2**FILTER_BITS // 8, np.uint8)
+    for row in parts:
+        # part p has the values from (p - 1) * 32768 + 1 on; only 0 lies in part 0
+        bits = np.flatnonzero(np.unpackbits(np.frombuffer(bytes(row.bits), np.uint8), bitorder="little"))
+        places = (row.part - 1) * 32768 + 1 + bits if row.part else bits
+        np.bitwise_or.at(found, places >> 3, (1 << (places & 7)).astype(np.uint8))
+    return found
+
+
+def may_hold(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether the column behind a bitmap may have each value; False is certain."""
+    low = values.astype(np.int64, copy=False) & (2**FILTER_BITS - 1)
+    return (bitmap[low >> 3] >> (low & 7).astype(np.uint8)) & 1 == 1
