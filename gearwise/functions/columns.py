@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:

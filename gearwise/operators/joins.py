@@ -11,20 +11,12 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-# Checks already made in this process, by (plan, input files, bound).
-_CHECKED: dict[tuple, bool] = {}
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the frame turns out to be large; a large frame is returned unmarked and
     Spark plans a shuffle join (or adaptive execution picks one at run time).
-    The outcome is remembered for the same plan over the same input files, so
-    jobs that share a catalogue table check it once.
+    Every call measures anew, because the files behind a frame can change.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _CHECKED:
-        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _CHECKED[key] else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

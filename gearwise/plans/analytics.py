@@ -18,23 +18,24 @@ from gearwise.plans.sales import AS_OF
 
 # DataSketches HLL with 2^14 buckets: about 0.8% relative standard error, and
 # exact counts while a sketch is still in its small-cardinality coupon mode.
-HLL_LG_K = 14
+SKETCH_LG_K = 14
 # Rank accuracy of the quantile summaries: rank error about 1 / 10000.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_customers(orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Approximate distinct customers per store and month, from mergeable HLL sketches.
+def approx_distinct_customers(orders: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Approximate distinct customers per store and month, from mergeable theta sketches.
 
     The sketch is a fixed-size partial aggregate, so the hot flagship store
     and the walk-in accounts add no shuffle volume; sketches of finer groups
-    can be stored and merged later (``hll_union_agg``) for other roll-ups.
+    can be stored and merged later (``theta_union_agg``) for other roll-ups.
+    Counts below 2 to the power of ``lg_k`` are exact.
     """
     return (orders.groupBy("store_id", year_month("order_date").alias("year_month"))
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.hll_sketch_agg("customer_id", lg_k).alias("_sketch"))
+                 F.theta_sketch_agg("customer_id", lg_k).alias("_sketch"))
             .select("store_id", "year_month", F.col("orders").cast("bigint"),
-                    F.hll_sketch_estimate("_sketch").cast("bigint").alias("approx_customers")))
+                    F.theta_sketch_estimate("_sketch").cast("bigint").alias("approx_customers")))
 
 
 def approx_order_value_quantiles(orders: DataFrame, totals: DataFrame,

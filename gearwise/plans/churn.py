@@ -29,7 +29,7 @@ HOLDOUT_MODULUS = 5
 # Customer ids are issued in sign-up order, so the log of the id places a
 # customer in its sign-up cohort; the remaining features describe the order
 # history before the cutoff.
-FEATURES = ("signup_order", "recency_days", "tenure_days", "n_orders", "orders_90d",
+FEATURES = ("recency_days", "tenure_days", "n_orders", "orders_90d",
             "orders_180d", "orders_365d", "log_spend", "avg_order_value", "active_months",
             "days_between_orders")
 
@@ -54,8 +54,7 @@ def churn_features(orders: DataFrame, totals: DataFrame, cutoff: dt.date = CUTOF
         F.coalesce(money(F.sum("net")), F.lit(0.0)).alias("spend"),
         F.countDistinct(F.date_trunc("month", "order_date")).alias("active_months"))
     feats = feats.select(
-        "customer_id", F.log(F.col("customer_id").cast("double")).alias("signup_order"),
-        "recency_days", F.col("_oldest").alias("tenure_days"), "n_orders",
+        "customer_id", "recency_days", F.col("_oldest").alias("tenure_days"), "n_orders",
         "orders_90d", "orders_180d", "orders_365d",
         F.log1p(F.greatest("spend", F.lit(0.0))).alias("log_spend"),
         (F.col("spend") / F.col("n_orders")).alias("avg_order_value"), "active_months",

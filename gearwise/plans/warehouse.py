@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwise.functions.columns import with_audit
+from gearwise.functions.columns import literal, with_audit
 from gearwise.operators import incremental, quality
 from gearwise.operators.orders import order_totals
 from gearwise.plans import analytics, dimensions, inventory, loads, operations, reports, sales
@@ -61,7 +61,8 @@ TABLES: list[Table] = [
     Table("stg_order_items", "staging", _staged("items")),
     Table("int_current_orders", "intermediate", lambda s, t: loads.merge_current_orders(
         None, t("stg_orders")), needs=("stg_orders",)),
-    Table("int_order_totals", "intermediate", lambda s, t: order_totals(s.lines)),
+    Table("int_order_totals", "intermediate", lambda s, t: order_totals(s.lines),
+          needs=("stg_order_items",)),
     Table("customer_orders", "intermediate",
           lambda s, t: sales.customer_orders(s.customers, s.orders, s.totals),
           "replace_by_key", ("customer_id",)),
@@ -264,15 +265,23 @@ def full_warehouse_build(src: ShopSources, root: str, run_ts: dt.datetime | None
 def incremental_warehouse_refresh(src: ShopSources, root: str,
                                   run_ts: dt.datetime | None = None,
                                   threads: int = BUILD_THREADS) -> DataFrame:
-    """Refresh every stored table from new sources with its load rule; one row per table."""
+    """Refresh every stored table from new sources with its load rule; one row per table.
+
+    The order extracts are logs: rows that aren't stored yet are added to them, so new
+    sources may hold either new rows alone or the whole history.  All other
+    sources are snapshots and replace what is stored.
+    """
     run_ts = run_ts or dt.datetime.now()
     wh = Warehouse(src.spark, root)
 
     def refresh(table: Table) -> tuple:
         before = wh.count(table.name)
-        if table.rule == "rebuild" or table.layer == "staging":
-            wh.write_new(table, _built(table, src if table.shared else wh.sources(), wh.read,
-                                       run_ts))
+        if table.name in LOGS:
+            wh.write_new(table, _extended_log(wh.read(table.name),
+                                              _built(table, src, wh.read, run_ts)))
+        elif table.rule == "rebuild" or table.layer == "staging":
+            source = src if table.layer == "staging" else wh.sources()
+            wh.write_new(table, _built(table, source, wh.read, run_ts))
         else:
             _apply_rule(wh, table, _built(table, wh.sources(), wh.read, run_ts))
         return (table.name, table.layer, table.rule, before, wh.count(table.name))
@@ -280,6 +289,19 @@ def incremental_warehouse_refresh(src: ShopSources, root: str,
     return _summary(src.spark, _run_in_order(refresh, threads))
 
 
+# Staged extracts that only grow.
+LOGS = ("stg_orders", "stg_order_items")
+
+
+def _extended_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``stored`` and the rows of ``incoming`` that it lacks; a row counts as often as either has it."""
+    since = incoming.agg(F.min("extracted_at")).first()[0]
+    if since is None:
+        return stored
+    overlap = stored.where(F.col("extracted_at") >= literal(since))
+    return stored.unionByName(incoming.select(*stored.columns).exceptAll(overlap))
+
+
 def _apply_rule(wh: Warehouse, table: Table, incoming: DataFrame) -> None:
     store = wh._store(table)
     existing = store.read()

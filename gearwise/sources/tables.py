@@ -27,13 +27,16 @@ POINTER_SCHEMA = "seq bigint, version string"
 
 def _try_read(spark: SparkSession, path: str, fmt: str = "parquet",
               schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``; None if nothing has been written there.  A damaged table raises."""
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
     try:
         return reader.load(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 class VersionedTable:

@@ -113,7 +113,7 @@ def _delta_writer(log_path: str):
 
 def run_store_daily_revenue(spark: SparkSession, orders_path: str, items_path: str,
                             log_path: str, checkpoint: str,
-                            files_per_batch: int | None = 1, trigger: dict | None = None):
+                            files_per_batch: int | None = None, trigger: dict | None = None):
     """Consume the order and line files (all available now, by default), resumably."""
     def read(name, path):
         reader = spark.readStream.schema(RAW_SCHEMAS[name])

@@ -71,7 +71,7 @@ def latest_orders_stream(raw_orders: DataFrame) -> DataFrame:
 
 
 def run_current_orders(spark: SparkSession, orders_path: str, log_path: str,
-                       checkpoint: str, files_per_batch: int | None = 1,
+                       checkpoint: str, files_per_batch: int | None = None,
                        trigger: dict | None = None):
     """Consume the order extract files (all available now, by default), resumably."""
     stream = latest_orders_stream(_read_stream(spark, "shop_orders", orders_path,

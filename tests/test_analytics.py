@@ -83,13 +83,19 @@ def _auc(labels, scores):
     return (ranks[pos].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
 
 
-def test_churn_model_holdout_auc(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_churn_model_ranks_about_as_well_as_order_counts(spark, sf_dir, folder):
+    sf_dir = sf_dir.replace("sf0.01", folder)
     scored = jobs.churn_model(spark, sf_dir).toPandas()
     assert len(scored) > 0
     assert (scored["customer_id"] % 5 == 0).all()
     assert not scored["customer_id"].isin([1, 2, 3]).any()
     assert scored["churn_probability"].between(0, 1).all()
-    assert _auc(scored["churned"].to_numpy(), scored["churn_probability"].to_numpy()) >= 0.65
+    orders = (jobs.current_orders(spark, sf_dir).where("order_date < '2024-07-01'")
+              .groupBy("customer_id").count().toPandas())
+    scored = scored.merge(orders, on="customer_id")
+    by_count = _auc(scored["churned"].to_numpy(), -scored["count"].to_numpy())
+    assert _auc(scored["churned"].to_numpy(), scored["churn_probability"].to_numpy()) >= by_count - 0.02
 
 
 def test_rfm_segments_cover_customers(spark, sf_dir):
