@@ -111,7 +111,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
               .mapInArrow(_visits, "bucket long, id long, v array<double>")
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))))
     found = (visits.groupBy("bucket", "block").cogroup(index.groupBy("bucket", "block"))
-             .applyInPandas(lambda q, x: _best(q, x, k + 1), "query long, first long, score double").distinct())
+             .applyInPandas(lambda q, x: _best(q, x, k + 1), "query long, first long, score double")
+             .groupBy("query", "first").agg(F.max("score").alias("score")))
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "first")
     found = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1).drop("place")
     with_copies = (found.join(some_copies, "first", "left").select("query", F.coalesce("id", "first").alias("found"), "score"))
@@ -141,15 +142,15 @@ def _rows(ids: list, vectors: list, keys: list | np.ndarray) -> pa.RecordBatch:
 
 
 def _best(queries: pd.DataFrame, index: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k best of a bucket for each query that visits it, a few queries at a time."""
+    """The k best of a bucket, and their ties, for each query that visits it, a few queries at a time."""
     parts = [pd.DataFrame({"query": np.empty(0, np.int64), "first": np.empty(0, np.int64), "score": np.empty(0)})]
     if len(queries) and len(index):
-        index = index.sort_values("id")
         x, ids = np.stack(index["v"].to_numpy()), index["id"].to_numpy()
         for start in range(0, len(queries), 64):
             part = queries.iloc[start:start + 64]
-            scores = np.einsum("qd,xd->qx", np.stack(part["v"].to_numpy()), x)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            parts.append(pd.DataFrame({"query": np.repeat(part["id"].to_numpy(), best.shape[1]), "first": ids[best].ravel(),
-                                       "score": np.take_along_axis(scores, best, 1).ravel()}))
+            scores = np.stack(part["v"].to_numpy()) @ x.T
+            least = np.partition(scores, -k, axis=1)[:, -k, None] if len(ids) > k else -np.inf
+            row, column = np.nonzero(scores >= least)
+            parts.append(pd.DataFrame({"query": part["id"].to_numpy()[row], "first": ids[column],
+                                       "score": scores[row, column]}))
     return pd.concat(parts[1:] or parts, ignore_index=True)
