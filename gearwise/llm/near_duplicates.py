@@ -33,6 +33,8 @@ BITS = 2
 MARGIN = 0.21
 #: Documents in a block when the members of one bucket are compared with each other.
 BLOCK = 64
+#: Blocks of one bucket whose comparisons make up a task.
+SHARE = 8
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, MINIMA), dtype=np.uint64)
 _FACTORS, _OFFSETS = _SEEDS[0] | np.uint64(1), _SEEDS[1]
@@ -164,36 +166,59 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float
             .where(_similar(F.col("set_a"), F.col("set_b"), similarity)).select("a", "b"))
 
 
+def _block_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Blocks of about BLOCK strays beside blocks of their bucket's documents: (band, strays, docs).
+
+    ``members`` says which document lies in which bucket; ``sets`` has what is compared.
+    The blocks of strays in a large bucket are dealt over several tasks, and the number of
+    tasks is stated, since comparing takes long where there is little to read.
+    """
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = (members.groupBy("band").agg(F.count("*").alias("n"), F.max("stray").alias("open"))
+             .where("open").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    numbered = (members.join(sizes, "band")
+                .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+                .withColumn("shares", F.ceil(F.col("blocks") / SHARE)).drop("blocks"))
+    compared = F.struct("id", "component", *(name for name in sets.columns if name != "id"))
+    blocks = (numbered.join(sets, "id").groupBy("band", "shares", "stray", "block")
+              .agg(F.collect_list(compared).alias("docs")))
+    mine = blocks.where("stray").select("band", F.pmod("block", "shares").alias("share"),
+                                        F.col("block").alias("mine"), F.col("docs").alias("strays"))
+    others = blocks.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+    return (mine.repartition(tasks, "band", "share").join(others.repartition(tasks, "band", "share"), ["band", "share"])
+            .where("not stray or mine <= block"))
+
+
 def _links_to_strays(members: DataFrame, components: DataFrame, distinct: DataFrame, texts: DataFrame,
                      width: int, similarity: float) -> DataFrame:
     """Links of documents that share a bucket with a hub but not the hub's component.
 
-    Blocks of about BLOCK such strays meet blocks of the bucket's other documents,
-    and only confirmed links leave the comparison, so neither a large bucket nor its
-    pairs are ever held as rows.  A pair that shares several buckets is compared in one.
+    Blocks of such strays meet blocks of the bucket's other documents, first with
+    signatures only.  Shingle sets are read for the documents that this leaves with a
+    likely partner, and compared in the same way.  Only documents and confirmed links
+    leave a comparison, so neither a large bucket nor its pairs are ever held as rows.
+    A pair that shares several buckets is compared in one.
     """
     component = components.toDF("id", "component")
     labelled = (members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
                 .join(component.toDF("hub", "hub_component"), "hub", "left")
-                .withColumn("stray", F.col("component") != F.coalesce("hub_component", "hub")))
-    sizes = (labelled.groupBy("band").agg(F.count("*").alias("n"), F.max("stray").alias("open"))
-             .where("open").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    open_members = (labelled.join(sizes, "band")
-                    .select("band", "id", "component", "stray",
-                            F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")).checkpoint())
-    sets = _shingles(texts, open_members.select("id").distinct(), width).dropDuplicates(["id"])
-    blocks = (open_members.join(distinct.select("id", "bands", "signature").join(sets, "id"), "id")
-              .groupBy("band", "stray", "block")
-              .agg(F.collect_list(F.struct("id", "component", "signature", "bands", "shingles")).alias("docs")))
-
-    def linked(a: Column, b: Column) -> Column:
+                .withColumn("stray", F.col("component") != F.coalesce("hub_component", "hub"))
+                .select("band", "id", "component", "stray").checkpoint())
+
+    def likely(a: Column, b: Column) -> Column:
         return ((a.component != b.component)
                 & (estimated_similarity(a.signature, b.signature) >= similarity - MARGIN)
-                & (F.array_intersect(a.bands, b.bands)[0] == F.col("band"))
-                & _similar(a.shingles, b.shingles, similarity))
-
-    mine = blocks.where("stray").select("band", F.col("block").alias("mine"), F.col("docs").alias("strays"))
+                & (F.array_intersect(a.bands, b.bands)[0] == F.col("band")))
+
+    with_partner = F.array_distinct(F.flatten(F.flatten(F.transform("strays", lambda a: F.transform(
+        F.filter("docs", lambda b: likely(a, b)), lambda b: F.array(a.id, b.id))))))
+    partnered = (_block_pairs(labelled, distinct.select("id", "signature", "bands"))
+                 .select("band", F.explode_outer(with_partner).alias("id"))
+                 .where("id is not null").distinct())
+    left = labelled.join(partnered, ["band", "id"]).checkpoint()
+    sets = _shingles(texts, left.select("id").distinct(), width).dropDuplicates(["id"])
     links = F.flatten(F.transform("strays", lambda a: F.transform(
-        F.filter("docs", lambda b: linked(a, b)), lambda b: F.struct(a.id.alias("a"), b.id.alias("b")))))
-    return (mine.join(blocks, "band").where("not stray or mine <= block")
-            .select(F.explode(links).alias("link")).select("link.a", "link.b").distinct())
+        F.filter("docs", lambda b: (a.component != b.component) & _similar(a.shingles, b.shingles, similarity)),
+        lambda b: F.struct(a.id.alias("a"), b.id.alias("b")))))
+    return (_block_pairs(left, sets).select(F.explode_outer(links).alias("link"))
+            .where("link is not null").select("link.a", "link.b").distinct())
