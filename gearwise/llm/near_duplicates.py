@@ -166,19 +166,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float
             .where(_similar(F.col("set_a"), F.col("set_b"), similarity)).select("a", "b"))
 
 
-def _block_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold strays, dealt into blocks of about BLOCK."""
+    sizes = (members.groupBy("band").agg(F.count("*").alias("n"), F.max("stray").alias("open"))
+             .where("open").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    return (members.join(sizes, "band")
+            .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+            .withColumn("shares", F.ceil(F.col("blocks") / SHARE)).drop("blocks"))
+
+
+def _block_pairs(numbered: DataFrame, sets: DataFrame) -> DataFrame:
     """Blocks of about BLOCK strays beside blocks of their bucket's documents: (band, strays, docs).
 
-    ``members`` says which document lies in which bucket; ``sets`` has what is compared.
+    ``numbered`` says which document lies in which block; ``sets`` has what is compared.
     The blocks of strays in a large bucket are dealt over several tasks, and the number of
     tasks is stated, since comparing takes long where there is little to read.
     """
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = (members.groupBy("band").agg(F.count("*").alias("n"), F.max("stray").alias("open"))
-             .where("open").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    numbered = (members.join(sizes, "band")
-                .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-                .withColumn("shares", F.ceil(F.col("blocks") / SHARE)).drop("blocks"))
+    tasks = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = F.struct("id", "component", *(name for name in sets.columns if name != "id"))
     blocks = (numbered.join(sets, "id").groupBy("band", "shares", "stray", "block")
               .agg(F.collect_list(compared).alias("docs")))
@@ -195,30 +199,43 @@ def _links_to_strays(members: DataFrame, components: DataFrame, distinct: DataFr
 
     Blocks of such strays meet blocks of the bucket's other documents, first with
     signatures only.  Shingle sets are read for the documents that this leaves with a
-    likely partner, and compared in the same way.  Only documents and confirmed links
-    leave a comparison, so neither a large bucket nor its pairs are ever held as rows.
+    likely partner, and compared in the same way.  Only a bit mask for each block, which
+    may let a few other documents through, and confirmed links leave a comparison, so neither a large bucket nor its pairs are ever held as rows.
     A pair that shares several buckets is compared in one.
     """
     component = components.toDF("id", "component")
     labelled = (members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
                 .join(component.toDF("hub", "hub_component"), "hub", "left")
                 .withColumn("stray", F.col("component") != F.coalesce("hub_component", "hub"))
-                .select("band", "id", "component", "stray").checkpoint())
+                .select("band", "id", "component", "stray"))
 
     def likely(a: Column, b: Column) -> Column:
         return ((a.component != b.component)
                 & (estimated_similarity(a.signature, b.signature) >= similarity - MARGIN)
                 & (F.array_intersect(a.bands, b.bands)[0] == F.col("band")))
 
-    with_partner = F.array_distinct(F.flatten(F.flatten(F.transform("strays", lambda a: F.transform(
-        F.filter("docs", lambda b: likely(a, b)), lambda b: F.array(a.id, b.id))))))
-    partnered = (_block_pairs(labelled, distinct.select("id", "signature", "bands"))
-                 .select("band", F.explode_outer(with_partner).alias("id"))
-                 .where("id is not null").distinct())
-    left = labelled.join(partnered, ["band", "id"]).checkpoint()
+    def bit(key: Column) -> Column:
+        place = F.pmod(F.xxhash64(key, F.lit(1)), F.lit(64)).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    pairs = F.flatten(F.transform("strays", lambda a: F.transform(
+        F.filter("docs", lambda b: likely(a, b)), lambda b: F.struct(a.id.alias("a"), b.id.alias("b")))))
+    none = F.lit(0).cast("long")
+    masks = F.aggregate(
+        pairs, F.struct(none.alias("a"), none.alias("b")),
+        lambda found, pair: F.struct(found.a.bitwiseOR(bit(pair.a)).alias("a"), found.b.bitwiseOR(bit(pair.b)).alias("b")),
+        lambda found: F.array(
+            F.struct(F.col("mine").alias("block"), F.lit(True).alias("stray"), found.a.alias("mask")),
+            F.struct(F.col("block").alias("block"), F.col("stray").alias("stray"), found.b.alias("mask"))))
+    numbered = _in_blocks(labelled).checkpoint()
+    partnered = (_block_pairs(numbered, distinct.select("id", "signature", "bands"))
+                 .select("band", F.explode_outer(masks).alias("found")).select("band", "found.*").where("mask != 0")
+                 .groupBy("band", "block", "stray").agg(F.bit_or("mask").alias("mask")))
+    left = (numbered.join(partnered, ["band", "block", "stray"]).where(F.col("mask").bitwiseAND(bit(F.col("id"))) != 0)
+            .select("band", "id", "component", "stray").checkpoint())
     sets = _shingles(texts, left.select("id").distinct(), width).dropDuplicates(["id"])
     links = F.flatten(F.transform("strays", lambda a: F.transform(
         F.filter("docs", lambda b: (a.component != b.component) & _similar(a.shingles, b.shingles, similarity)),
         lambda b: F.struct(a.id.alias("a"), b.id.alias("b")))))
-    return (_block_pairs(left, sets).select(F.explode_outer(links).alias("link"))
+    return (_block_pairs(_in_blocks(left), sets).select(F.explode_outer(links).alias("link"))
             .where("link is not null").select("link.a", "link.b").distinct())
