@@ -14,6 +14,7 @@ from gearwise.plans import (analytics, checks, churn, dimensions, inventory, loa
 from gearwise.session import checkpoint_root, new_work_dir
 from gearwise.sources import ingest
 from gearwise.sources.bundle import ShopSources
+from gearwise.sources.tables import VersionedTable
 
 
 def sources(spark: SparkSession, source_dir: str) -> ShopSources:
@@ -132,6 +133,12 @@ def stock_optimization(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.stock_optimization(s.stocks, s.stores, s.products, s.lines, s.orders)
 
 
+def stock_revenue_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lost sales, stockout risk or tied-up capital per stock position."""
+    return inventory.stock_revenue_impact(stock_optimization(spark, source_dir),
+                                          sources(spark, source_dir).products)
+
+
 def order_fulfillment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipping status, delay and totals per order."""
     s = sources(spark, source_dir)
@@ -177,15 +184,24 @@ def dim_staff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- facts and reports -----------------------------------------------------
 
-def fct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Priced order-line fact joined to the order attributes."""
+def _stored_by(column: str, df: DataFrame, label: str, target: str | None) -> DataFrame:
+    """Store a result partitioned by a column and return the stored rows; a rerun replaces them."""
+    spark = df.sparkSession
+    table = VersionedTable(spark, target or new_work_dir(spark, label))
+    table.write(df, [column])
+    return table.read(df.schema).select(*df.columns)
+
+
+def fct_sales(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Priced order-line fact, stored by order month in ``target`` (default: a fresh folder)."""
     s = sources(spark, source_dir)
-    return sales.fct_sales(s.lines, s.orders)
+    return _stored_by("order_year_month", sales.fct_sales(s.lines, s.orders), "fct_sales", target)
 
 
-def fct_sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store-month sales with growth, revenue and season labels."""
-    return reports.fct_sales_trends(monthly_store_trends(spark, source_dir))
+def fct_sales_trends(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Store-month sales with growth labels, stored by month in ``target`` (default: a fresh folder)."""
+    return _stored_by("year_month", reports.fct_sales_trends(monthly_store_trends(spark, source_dir)),
+                      "fct_sales_trends", target)
 
 
 def fct_category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -440,10 +456,11 @@ def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.ingest_raw_sources(spark, source_dir, new_work_dir(spark, "staged"))
 
 
-def build_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the whole order log into a fresh current-orders table."""
+def build_current_orders(spark: SparkSession, source_dir: str,
+                         target: str | None = None) -> DataFrame:
+    """Merge the order log into the current orders in ``target`` (default: a fresh folder)."""
     return loads.build_current_orders(sources(spark, source_dir),
-                                      new_work_dir(spark, "current_orders"))
+                                      target or new_work_dir(spark, "current_orders"))
 
 
 # ---- whole warehouse -------------------------------------------------------

@@ -26,9 +26,7 @@ OUTCOME_END = dt.date(2024, 12, 31)
 SHARED_ACCOUNTS = (1, 2, 3)
 HOLDOUT_MODULUS = 5
 
-# Customer ids are issued in sign-up order, so the log of the id places a
-# customer in its sign-up cohort; the remaining features describe the order
-# history before the cutoff.
+# All features describe the order history before the cutoff.
 FEATURES = ("recency_days", "tenure_days", "n_orders", "orders_90d",
             "orders_180d", "orders_365d", "log_spend", "avg_order_value", "active_months",
             "days_between_orders")

@@ -3,7 +3,7 @@
 Every load computes its table from a batch of sources (``ShopSources``),
 reads what is stored under ``target``, applies the table's load rule and
 writes.  Tables that are rewritten use a new version and switch to it; tables
-that only grow are appended to, partitioned by month.
+that only grow are appended to, those with a month partitioned by it.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gearwise.functions.columns import literal
 from gearwise.operators import incremental
 from gearwise.operators.orders import latest_version
 from gearwise.plans import dimensions, inventory, reports, sales
+from gearwise.session import checkpoint_root
 from gearwise.sources.bundle import ShopSources
 from gearwise.sources.tables import PartitionedTable, VersionedTable
 
@@ -59,23 +61,21 @@ def load_sales_trends(src: ShopSources, target: str) -> DataFrame:
 
 def load_customer_ltv(src: ShopSources, target: str, as_of: dt.date = sales.AS_OF) -> DataFrame:
     """Append customers not yet stored, or whose last order is later than any stored."""
-    table = VersionedTable(src.spark, target)
+    table = PartitionedTable(src.spark, target, [])
     ltv = reports.rpt_customer_ltv(dimensions.dim_customers(
         sales.customer_orders(src.customers, src.orders, src.totals, as_of)))
-    existing = table.read()
-    new = incremental.append_new_or_changed(existing, ltv, "customer_id", "last_order_date")
-    table.write(new if existing is None else existing.unionByName(new))
+    table.append(incremental.append_new_or_changed(table.read(), ltv, "customer_id",
+                                                   "last_order_date"))
     return table.read()
 
 
 def load_inventory_status(src: ShopSources, target: str) -> DataFrame:
     """Insert inventory rows of (store_name, product_name) keys not yet stored."""
-    table = VersionedTable(src.spark, target)
+    table = PartitionedTable(src.spark, target, [])
     status = inventory.rpt_inventory_status(src.stocks, src.stores, src.products, src.brands,
                                             src.categories, src.lines, src.orders)
-    existing = table.read()
-    new = incremental.insert_new_keys(existing, status, ["store_name", "product_name"])
-    table.write(new if existing is None else existing.unionByName(new))
+    table.append(incremental.insert_new_keys(table.read(), status,
+                                             ["store_name", "product_name"]))
     return table.read()
 
 
@@ -89,20 +89,43 @@ def refresh_customer_orders(src: ShopSources, target: str,
 
 
 def backfill_recent_months(src: ShopSources, target: str, months: int = 2) -> DataFrame:
-    """Recompute the sales summary and overwrite only its ``months`` latest months."""
+    """Recompute the sales summary of its ``months`` latest months and overwrite only those."""
     table = PartitionedTable(src.spark, target, ["year_month"])
-    summary = sales.rpt_sales_summary(src.orders, src.lines, src.stores, src.products,
-                                      src.brands, src.categories)
-    latest = (summary.select("year_month").distinct()
-              .orderBy(F.col("year_month").desc()).limit(months))
-    recent = summary.join(F.broadcast(latest), "year_month")
     if table.exists():
-        table.overwrite_partitions(recent)
+        table.overwrite_partitions(_latest_summary(src, months))
     else:
-        table.append(summary)
+        table.append(_sales_summary(src, src.orders))
     return table.read()
 
 
+def _sales_summary(src: ShopSources, orders: DataFrame) -> DataFrame:
+    return sales.rpt_sales_summary(orders, src.lines, src.stores, src.products, src.brands,
+                                   src.categories)
+
+
+def _latest_summary(src: ShopSources, months: int) -> DataFrame:
+    """Summary rows of the latest months that have any, from the orders of those months.
+
+    A month whose orders have no lines has no rows in the summary; earlier months
+    are then read too, until enough have rows or no order is left out.
+    """
+    checkpoint_root(src.spark)
+    placed = (src.orders.select(F.trunc("order_date", "month").alias("start")).distinct()
+              .orderBy(F.col("start").desc()))
+    take = months
+    while True:
+        starts = [row["start"] for row in placed.limit(take).collect()]
+        whole = len(starts) < take or starts[-1] is None
+        orders = src.orders if whole else src.orders.where(
+            F.col("order_date") >= literal(dt.datetime.combine(starts[-1], dt.time())))
+        summary = _sales_summary(src, orders).checkpoint()
+        latest = (summary.select("year_month").distinct()
+                  .orderBy(F.col("year_month").desc()).limit(months))
+        if whole or latest.count() == months:
+            return summary.join(F.broadcast(latest), "year_month")
+        take *= 4
+
+
 def merge_current_orders(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch of staged order rows into current orders, keeping later versions.
 

@@ -18,6 +18,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 POINTERS = "_pointers"
 
@@ -39,6 +40,11 @@ def _try_read(spark: SparkSession, path: str, fmt: str = "parquet",
         raise
 
 
+def gathered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Rows of each partition in few tasks, so that a write makes few files; Spark splits large ones."""
+    return df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
+
+
 class VersionedTable:
     """A table whose every write is a new version; the version in use is cached per object."""
 
@@ -65,16 +71,18 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self) -> DataFrame | None:
+    def read(self, schema: StructType | None = None) -> DataFrame | None:
+        """The current version; a table stored by partitions may be empty only if its schema is given."""
         version = self.current_version()
         if version is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/{version}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.root}/{version}")
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version, then make it current."""
         version = f"v-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
+        writer = gathered(df, partition_by).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{version}")
@@ -99,14 +107,17 @@ class PartitionedTable:
         return _try_read(self.spark, self.root)
 
     def append(self, df: DataFrame) -> None:
-        df.write.mode("append").partitionBy(*self.partition_by).parquet(self.root)
+        """Add rows; ``df`` may read this table."""
+        gathered(df, self.partition_by).write.mode("append").partitionBy(*self.partition_by).parquet(self.root)
 
     def overwrite_all(self, df: DataFrame) -> None:
         """Replace the whole table; ``df`` must not read this table."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (gathered(df, self.partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static")
          .partitionBy(*self.partition_by).parquet(self.root))
 
     def overwrite_partitions(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (gathered(df, self.partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by).parquet(self.root))

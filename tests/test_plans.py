@@ -1,5 +1,7 @@
 """Plan shape: no Python UDFs, no cartesian products, catalogue joins broadcast."""
 
+import re
+
 import pytest
 
 from gearwise import jobs
@@ -25,3 +27,9 @@ def test_lines_meet_catalogue_by_broadcast(spark, sf_dir):
     plan = _plan(jobs.rpt_sales_summary(spark, sf_dir))
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning(product_id" not in plan
+
+
+def test_orders_are_not_shuffled_by_employee(spark, sf_dir):
+    plan = _plan(jobs.fct_operations_performance(spark, sf_dir))
+    # the outermost joins are those of orders with the two employee tables
+    assert re.findall(r"(\w+Join) \[(\w+)#", plan)[:2] == [("BroadcastHashJoin", "staff_id")] * 2
