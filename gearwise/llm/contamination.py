@@ -50,8 +50,8 @@ class TemplateReader:
                   for w, b, low in zip(words, bare, lower)]
         self.traits = np.concatenate([self.traits, np.array(traits, bool).reshape(-1, 4)])
 
-    def read(self, texts: list[str | None]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
-        """For each text its words, the hash of each as a template word, and the kind of each."""
+    def read(self, texts: list[str | None]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray, np.ndarray]]:
+        """For each text its words, the hash of each as it stands and as a template word, and the kind of each."""
         split = [(text or "").split() for text in texts]
         if len(self.index) > 1_000_000:
             self.__init__()
@@ -64,29 +64,71 @@ class TemplateReader:
             after_number = np.concatenate([[False], number[:-1]])[:len(words)]
             kinds = np.where(number, _NUMBER_SLOT, np.where(unit & after_number, _UNIT,
                                                             np.where(title & ~begins, _NAME, _LITERAL)))
-            yield words, np.where(kinds == _LITERAL, self.hashes[at], _SLOTS[kinds]), kinds
+            yield words, self.hashes[at], np.where(kinds == _LITERAL, self.hashes[at], _SLOTS[kinds]), kinds
 
 
-def _template_windows(batches: Iterator[pa.RecordBatch], only: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _ordinary(kinds: np.ndarray, width: int) -> np.ndarray:
+    """How many ordinary words each window has."""
+    literal = np.cumsum(np.concatenate([[0], kinds == _LITERAL]))
+    return literal[width:] - literal[:-width]
+
+
+def _values(words: list[str], kinds: np.ndarray, start: int, width: int) -> list[str | None]:
+    return [_EDGES.sub("", words[i]).lower() if kinds[i] else None for i in range(start, start + width)]
+
+
+def _first_kinds(word: str) -> list[int]:
+    """What an item's first word can be in a document, where other text stands before it."""
+    bare = _EDGES.sub("", word)
+    if _NUMBER.match(bare):
+        return [_NUMBER_SLOT]
+    return [_LITERAL] + [_NAME] * (bare.istitle() and bare.isalpha()) + [_UNIT] * (bare.lower() in UNITS)
+
+
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows of template words, and of the words as they stand where few are ordinary; short items are one window."""
     reader = TemplateReader()
     for ids, texts in columns_of(batches):
         found: list[tuple] = []
-        for key, (words, hashes, kinds) in zip(ids, reader.read(texts)):
-            width = WIDTH if only is not None else min(WIDTH, len(words))
-            windows = window_hashes(hashes, width) if width == WIDTH else np.empty(0, np.uint64)
-            if not len(windows):
+        for key, (words, plain, hashes, kinds) in zip(ids, reader.read(texts)):
+            if not words:
                 continue
-            literal = np.cumsum(np.concatenate([[0], kinds == _LITERAL]))
-            use = literal[WIDTH:] - literal[:-WIDTH] >= LEAST_WORDS
-            if only is not None:
-                use &= may_hold(only, windows.view(np.int64))
-            for start in np.flatnonzero(use).tolist():
-                slots = [_EDGES.sub("", words[i]).lower() if kinds[i] else None for i in range(start, start + WIDTH)]
-                found.append((key, start, int(windows[start].view(np.int64)), slots))
-        kinds_out = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string())]
-        columns = list(zip(*found)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds_out)],
-                                         ["id", "start", "window", "slots"])
+            width, exact = min(WIDTH, len(words)), set()
+            for number, first in enumerate(_first_kinds(words[0])):
+                kinds[0], hashes[0] = first, _SLOTS[first] if first else plain[0]
+                windows, ordinary = window_hashes(hashes, width).view(np.int64), _ordinary(kinds, width)
+                for start in range(1 if number else len(windows)):
+                    if ordinary[start] >= LEAST_WORDS:
+                        found.append((key, start, int(windows[start]), _values(words, kinds, start, width), len(words), 0))
+                    else:
+                        exact.add(start)
+            windows = window_hashes(plain, width).view(np.int64)
+            found += [(key, start, int(windows[start]), _values(words, kinds, start, width), len(words), 1)
+                      for start in exact]
+        yield _batch(found, ["id", "start", "window", "slots", "size", "exact"])
+
+
+def _document_windows(batches: Iterator[pa.RecordBatch], present: np.ndarray,
+                      forms: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+    """The windows that items may have, of template words and of the words as they stand."""
+    reader = TemplateReader()
+    for ids, texts in columns_of(batches):
+        found: list[tuple] = []
+        for key, (words, plain, hashes, kinds) in zip(ids, reader.read(texts)):
+            for width, exact in forms:
+                if len(words) < width:
+                    continue
+                windows = window_hashes(plain if exact else hashes, width).view(np.int64)
+                use = np.flatnonzero(may_hold(present, windows))
+                if len(use) and not exact:
+                    use = use[_ordinary(kinds, width)[use] >= LEAST_WORDS]
+                found += [(key, start, int(windows[start]), _values(words, kinds, start, width)) for start in use.tolist()]
+        yield _batch(found, ["id", "start", "window", "slots"])
+
+
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    kinds = [pa.list_(pa.string()) if name == "slots" else pa.int64() for name in names]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * len(names), kinds)], names)
 
 
 _SCHEMA = "id long, start long, window long, slots array<string>"
@@ -99,28 +141,37 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     Returns (id, item, start: the document word where the item would begin, words:
     how many words of the item are covered, slots: how many of its values are
     filled in), a row for each place.  A match covers ``least_run`` words or, if it
-    is shorter, the whole item.  Items under 8 words, or with fewer than 5
-    ordinary words in every run of 8, say too little to be found.  Nulls are empty
-    texts; rows without an id take no part.
+    is shorter, the whole item.  Where fewer than 5 words of a window are ordinary,
+    the words have to be the same, so an item of one word is found wherever that
+    word stands.  Nulls are empty texts; rows without an id take no part.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("id is not null")
-    known = items.mapInArrow(lambda batches: _template_windows(batches, None), _SCHEMA).checkpoint()
+    known = items.mapInArrow(_item_windows, f"{_SCHEMA}, size long, exact long").checkpoint()
     present = filter_of(known, "window")
+    forms = [tuple(row) for row in known.select(F.size("slots"), "exact").distinct().collect()]
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    windows = texts.mapInArrow(lambda batches: _template_windows(batches, present), _SCHEMA)
-    sizes = items.select(F.col("id").alias("item"),
-                         F.size(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")).alias("size"))
-    joined = windows.join(known.toDF("item", "item_start", "window", "item_slots"), "window")
-    runs = (joined.groupBy("id", "item", (F.col("start") - F.col("item_start")).alias("start"))
-            .agg(F.collect_set("item_start").alias("starts"),
-                 F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
-    covered = F.size(F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + WIDTH - 1)))))
-    pairs = F.filter("pairs", lambda p: p.slots.isNotNull())
-    one_to_one = ((F.size(F.array_distinct(F.transform(pairs, lambda p: p.slots))) == F.size(pairs))
-                  & (F.size(F.array_distinct(F.transform(pairs, lambda p: p.item_slots))) == F.size(pairs)))
-    return (runs.where(one_to_one).join(sizes, "item")
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "start",
-                    covered.cast("long").alias("words"), F.size(pairs).cast("long").alias("slots"), "size")
-            .where(F.col("words") >= F.least(F.lit(least_run), "size")).drop("size").distinct())
+    windows = texts.mapInArrow(lambda batches: _document_windows(batches, present, forms), _SCHEMA)
+    joined = windows.join(known.drop("exact").toDF("item", "item_start", "window", "item_slots", "size"), "window")
+    values = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p.item_slots.isNotNull() & p.slots.isNotNull())
+    runs = (joined.groupBy("id", "item", "size", (F.col("start") - F.col("item_start")).alias("start"))
+            .agg(F.collect_set(F.struct("item_start", F.size("slots").alias("width"), values.alias("values"))).alias("windows")))
+    return (runs.mapInArrow(_longest_runs, "id long, item long, size long, start long, words long, filled long")
+            .where(F.col("words") >= F.least(F.lit(least_run), "size"))
+            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "start", "words", F.col("filled").alias("slots")).distinct())
+
+
+def _longest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for *keys, places in columns_of(batches):
+        found = [consistent_run([(w["item_start"], w["width"], [(v["item_slots"], v["slots"]) for v in w["values"]])
+                                 for w in windows]) for windows in places]
+        yield _batch([(*key, *run) for key, run in zip(zip(*keys), found)], ["id", "item", "size", "start", "words", "filled"])
+
+
+def consistent_run(windows: list[tuple[int, int, list[tuple[str, str]]]]) -> tuple[int, int]:
+    """How many words the windows cover, and how many values; none if values don't agree one to one."""
+    pairs = {pair for *_, values in windows for pair in values}
+    if min(len({value for value, _ in pairs}), len({value for _, value in pairs})) < len(pairs):
+        return 0, 0
+    return len({at for start, width, _ in windows for at in range(start, start + width)}), len(pairs)

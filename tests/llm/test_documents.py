@@ -181,11 +181,20 @@ def test_benchmark_passages_with_other_values(spark):
             (None, items[3][1]), (6, "too short")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = benchmark_matches(table(spark, docs), benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (3, 4)]
+    assert sorted((r.doc_id, r.item_id, r.words) for r in found) == [(1, 1, 26), (3, 4, 17), (6, 2, 2)]
     assert benchmark_matches(table(spark, []), benchmark).count() == 0
     assert benchmark_matches(table(spark, docs), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found(spark):
+    # made-up questions and documents
+    items = [(1, "Name the largest moon of Saturn"), (2, "Add 12 15 18 21 24 27 30 33 now"), (3, "In which town was the old stone bridge built first"),
+             (4, "Trains leave the main station every hour on most days")]
+    docs = [(k, f"Quiz number {k} {text} and so on") for k, text in items] + [(5, "Add 12 15 18 21 24 27 30 34 now"), (6, "Name the largest moon")]
+    found = benchmark_matches(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.words) for r in found) == [(k, k, len(text.split())) for k, text in items]
+
+
 def test_split_by_checksum(spark):
     from gearwise.llm.words import remainder
     rows = spark.range(50).select("id", remainder(F.col("id"), 5).alias("r")).collect()
