@@ -3,8 +3,8 @@
 Texts are rewritten as templates: numbers, names and units become typed
 placeholders.  Windows of template words are hashed and joined with those of the
 benchmark.  Runs of joined windows that lie alike in a document and an item are a
-match if the slots agree: an item's value always stands for one value in the
-document, and the other way round.
+match as far as the slots agree: an item's value always stands for one value in the
+document.  Different values may have become the same one.
 """
 
 from __future__ import annotations
@@ -170,8 +170,17 @@ def _longest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def consistent_run(windows: list[tuple[int, int, list[tuple[str, str]]]]) -> tuple[int, int]:
-    """How many words the windows cover, and how many values; none if values don't agree one to one."""
-    pairs = {pair for *_, values in windows for pair in values}
-    if min(len({value for value, _ in pairs}), len({value for _, value in pairs})) < len(pairs):
-        return 0, 0
-    return len({at for start, width, _ in windows for at in range(start, start + width)}), len(pairs)
+    """The most words that windows in a row cover while each item value stands for one value, and how many values."""
+    windows = sorted(windows)
+    seen: dict[str, dict[str, int]] = {}
+    first, best, covered = 0, (0, 0, 0), [0]
+    for last, (start, width, values) in enumerate(windows):
+        covered.append(covered[-1] + (min(width, start - windows[last - 1][0]) if last else width))
+        for value, stands_for in values:
+            others = seen.setdefault(value, {})
+            first = max([first, *(at + 1 for other, at in others.items() if other != stands_for)])
+            others[stands_for] = last
+        if first <= last:
+            best = max(best, (covered[last + 1] - covered[first + 1] + width, -first, last))
+    words, first, last = best[0], -best[1], best[2]
+    return words, len({pair for *_, values in windows[first:last + 1] for pair in values}) if words else 0

@@ -181,7 +181,8 @@ def test_benchmark_passages_with_other_values(spark):
             (None, items[3][1]), (6, "too short")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = benchmark_matches(table(spark, docs), benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r.words) for r in found) == [(1, 1, 26), (3, 4, 17), (6, 2, 2)]
+    # in document 2 two names stand for one of the item; the 22 words after the first agree
+    assert sorted((r.doc_id, r.item_id, r.words) for r in found) == [(1, 1, 26), (2, 1, 22), (3, 4, 17), (6, 2, 2)]
     assert benchmark_matches(table(spark, []), benchmark).count() == 0
     assert benchmark_matches(table(spark, docs), benchmark.limit(0)).count() == 0
 
@@ -195,6 +196,18 @@ def test_short_benchmark_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.words) for r in found) == [(k, k, len(text.split())) for k, text in items]
 
 
+def test_benchmark_values_that_became_equal_or_changed_once(spark):
+    # made-up questions and documents
+    apples = "a farmer puts {} apples and {} pears into the same old basket before the market opens"
+    copied = "then all of the children walk slowly back along the river to their small school in the village"
+    items = [(1, apples.format(3, 5)), (2, f"at first 7 birds sit here and 7 more come {copied}"),
+             (3, "we saw 7 birds sit here and then 7 more birds came by")]
+    docs = [(1, apples.format(4, 4)), (2, f"at first 7 birds sit here and 9 more come {copied}"),
+            (3, "we saw 8 birds sit here and then 9 more birds came by")]
+    found = benchmark_matches(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2)]
+
+
 def test_split_by_checksum(spark):
     from gearwise.llm.words import remainder
     rows = spark.range(50).select("id", remainder(F.col("id"), 5).alias("r")).collect()
