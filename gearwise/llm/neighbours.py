@@ -5,6 +5,10 @@ into cells.  A query visits its own bucket and then buckets a cell away in some
 directions, in the order of how likely a near vector is to lie there.  It stops when
 its estimated chance of meeting such a vector in any table is high enough.  The
 candidates of all tables are ranked by their exact inner product.
+
+Vectors are hashed in bands of similar length, each scaled by its own longest vector,
+so a few long ones don't push the others together.  Queries that meet too few vectors
+are compared with all.
 """
 
 from __future__ import annotations
@@ -41,9 +45,9 @@ def _key(table: int, cells: np.ndarray) -> np.ndarray:
     return ((cells + 512) << (10 * np.arange(DIRECTIONS))).sum(axis=-1) * TABLES + table
 
 
-def lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
-    """Scaled to length 1 by one more component, so that nearer means a larger inner product."""
-    scaled = vectors / longest
+def lengthened(vectors: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """Scaled to length 1 by one more component, so that nearer means a larger inner product in a band."""
+    scaled = vectors / longest[:, None]
     return np.column_stack([scaled, np.sqrt(np.clip(1 - (scaled**2).sum(axis=1), 0, None))])
 
 
@@ -93,9 +97,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     sizes = table.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = sizes.size if sizes else 0
     table = table.where(F.size("v") == size)
-    squares = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    rows, longest = table.agg(F.count("*"), F.sqrt(F.max(squares))).first()
-    blocks = max(1, -(-rows // BLOCK_ROWS))
+    blocks = max(1, -(-table.count() // BLOCK_ROWS))
 
     first = table.groupBy("v").agg(F.min("id").alias("first"), F.count("*").alias("n")).checkpoint()
     copies = first.where("n > 1")
@@ -104,15 +106,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
                    .where(F.col("place") <= k + 1).select("first", "id"))
     asked = (valid(queries).where(F.size("v") == size).join(first.select("v", "first"), "v").select("id", "first").checkpoint())
 
-    index = (first.select(F.col("first").alias("id"), "v")
-             .mapInArrow(lambda batches: _indexed(batches, longest), "bucket long, id long, v array<double>")
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))))
-    visits = (first.join(asked.select("first").distinct(), "first", "left_semi").select(F.col("first").alias("id"), "v")
-              .mapInArrow(_visits, "bucket long, id long, v array<double>")
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))))
-    found = (visits.groupBy("bucket", "block").cogroup(index.groupBy("bucket", "block"))
-             .applyInPandas(lambda q, x: _best(q, x, k + 1), "query long, first long, score double")
-             .groupBy("query", "first").agg(F.max("score").alias("score")))
+    largest = F.array_max(F.transform("v", F.abs))
+    length = largest * F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + (x / largest) * (x / largest)))
+    banded = (first.select(F.col("first").alias("id"), "v", length.alias("length"))
+              .withColumn("band", F.floor(F.log2("length") + 0.5)))
+    longest = {row.band: row.longest for row in banded.groupBy("band").agg(F.max("length").alias("longest")).collect()}
+    index = (banded.select("id", "v", "band")
+             .mapInArrow(lambda batches: _indexed(batches, longest), "bucket long, id long, v array<double>, band long"))
+    searched = (first.join(asked.select("first").distinct(), "first", "left_semi")
+                .select(F.col("first").alias("id"), "v").checkpoint())
+    found = _compare(searched.mapInArrow(_visits, "bucket long, id long, v array<double>"), index, k + 1, blocks).checkpoint()
+    enough = found.groupBy("query").count().where(F.col("count") > k)
+    few = searched.join(enough.select(F.col("query").alias("id")), "id", "left_anti")
+    everything = first.select(F.lit(-1).cast("long").alias("bucket"), F.col("first").alias("id"), "v",
+                              F.lit(0).cast("long").alias("band"))
+    found = (found.join(enough, "query", "left_semi")
+             .unionByName(_compare(few.withColumn("bucket", F.lit(-1).cast("long")), everything, k + 1, blocks)))
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "first")
     found = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1).drop("place")
     with_copies = (found.join(some_copies, "first", "left").select("query", F.coalesce("id", "first").alias("found"), "score"))
@@ -122,9 +131,25 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
             .select("query_id", "rank", F.col("found").alias(id_col), "score"))
 
 
-def _indexed(batches: Iterator[pa.RecordBatch], longest: float) -> Iterator[pa.RecordBatch]:
-    for ids, vectors in columns_of(batches):
-        yield _rows(ids, vectors, buckets(lengthened(np.array(vectors), longest)))
+def _compare(visits: DataFrame, index: DataFrame, k: int, blocks: int) -> DataFrame:
+    """The k best vectors, and their ties, of each bucket that a query visits, in whatever band."""
+    parts = F.broadcast(index.select("band", "bucket").distinct().withColumn("blocks", F.lit(blocks)))
+    index = index.join(parts, ["band", "bucket"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    visits = (visits.join(parts, "bucket")
+              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1))))
+    keys = ["band", "bucket", "block"]
+    asked, known = (rows.select(F.col("id").alias("id"), F.col("v").alias("v"),
+                                *(F.col(key).cast("long").alias(f"{side}_{key}") for key in keys))
+                    for side, rows in (("asked", visits), ("known", index)))
+    return (asked.groupBy(*asked.columns[2:]).cogroup(known.groupBy(*known.columns[2:]))
+            .applyInPandas(lambda q, x: _best(q, x, k), "query long, first long, score double")
+            .groupBy("query", "first").agg(F.max("score").alias("score")))
+
+
+def _indexed(batches: Iterator[pa.RecordBatch], longest: dict[int, float]) -> Iterator[pa.RecordBatch]:
+    for ids, vectors, bands in columns_of(batches):
+        rows = _rows(ids, vectors, buckets(lengthened(np.array(vectors), np.array([longest[band] for band in bands]))))
+        yield rows.append_column("band", pa.array(np.repeat(np.array(bands, np.int64), TABLES)))
 
 
 def _visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,6 +55,17 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_neighbours_of_very_uneven_lengths(spark):
+    draw = np.random.default_rng(6)
+    x = draw.normal(size=(1500, 16)) * np.exp(draw.normal(size=(1500, 1)))
+    x[7] *= 1e4
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, frame.where("vec_id % 10 = 0"), k=10).collect()
+    assert len(found) == 1500
+    want = {(q, i) for q in range(0, 1500, 10) for i in [i for i in np.argsort(-(x @ x[q])) if i != q][:10]}
+    assert len({(r.query_id, r.vec_id) for r in found} & want) / 1500 >= 0.9
+
+
 def test_archive_records_link_to_their_source(spark, tmp_path):
     # made-up responses
     page = "<html><body><p>café &amp; bar</p><p>two</p></body></html>".encode("latin-1")
