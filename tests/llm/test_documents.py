@@ -164,6 +164,16 @@ def test_language_model_scores(spark):
     assert all(rows[k, 41].score > rows[k, 41].base_score + 5 for k, _ in texts[:50])
 
 
+def test_rare_words_are_contexts_too(spark):
+    # made-up texts: 400 equally frequent words, each always followed by the same one
+    draw = random.Random(8)
+    texts = [(k, " ".join(f"a{i} b{i}" for i in draw.choices(range(400), k=40))) for k in range(200)]
+    model = train_language_model(table(spark, texts))
+    right, wrong = (" ".join(f"a{i} b{i + shift}" for i in range(40)) for shift in (0, 1))
+    rows = {r.doc_id: r for r in score_texts(table(spark, [(1, right), (2, wrong)]), model).collect()}
+    assert rows[1].score > rows[1].base_score + 40 and rows[2].score < rows[2].base_score
+
+
 def test_language_model_without_texts(spark):
     empty = train_language_model(table(spark, []))
     row = score_texts(table(spark, [(1, "a b")]), empty).first()
