@@ -34,7 +34,7 @@ def format_preferences(turns: DataFrame, pair_col: str = "conv_id", side_col: st
              .groupBy(F.col(pair_col).alias("pair")).agg(side("chosen").alias("a"), side("rejected").alias("b")))
     same = F.zip_with("a", "b", lambda x, y: x.eqNullSafe(y))
     differs = F.array_position(same, False)
-    pairs = pairs.withColumn("prompt_turns", F.coalesce(F.when(differs > 0, differs - 1).otherwise(F.size(same)), F.lit(0)).cast("int"))
+    pairs = pairs.withColumn("prompt_turns", F.coalesce(F.when(differs > 0, differs - 1).otherwise(F.array_size(same)), F.lit(0)).cast("int"))
 
     before, after = opening.split("{role}")
     empty = F.struct(F.lit("").alias("text"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
@@ -47,7 +47,7 @@ def format_preferences(turns: DataFrame, pair_col: str = "conv_id", side_col: st
                             F.when(t.role == learned_role, F.concat(done.spans, span)).otherwise(done.spans).alias("spans"))
         return F.aggregate(part, empty, add)
 
-    rest = lambda name: F.slice(name, F.col("prompt_turns") + 1, F.greatest(F.size(name), F.lit(1)))
+    rest = lambda name: F.slice(name, F.col("prompt_turns") + 1, F.greatest(F.array_size(name), F.lit(1)))
     return (pairs.select("pair", "prompt_turns",
                          render(F.slice(F.coalesce("a", "b"), F.lit(1), F.col("prompt_turns"))).alias("p"),
                          render(rest("a")).alias("c"), render(rest("b")).alias("r"))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwise.llm import (contamination, language, layouts, main_text, near_duplicates, neighbours, packing,
-                          suffix_tree, toxicity)
+from gearwise.llm import (contamination, divergence, language, layouts, main_text, near_duplicates, neighbours, packing,
+                          sharding, suffix_tree, toxicity)
 from gearwise.llm.words import remainder
 
 
@@ -76,3 +76,18 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark passages, with the items."""
     return contamination.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_word_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their use of words."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 24 shards of nearly equal size; 8 bytes of each document hold its length."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    sharded = sharding.balanced_shards(docs, 24, F.col("size"), ["doc_id", "size", "text_crc32"])
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))
