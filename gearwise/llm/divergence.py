@@ -5,28 +5,30 @@ counted, and summed up by language and source before they leave the task.  Every
 chunk is then broken into terms once, however often it occurs, and its terms are joined back
 to the counts.  That gives exact occurrences.  A term's documents lie between the most that
 one of its chunks has and the sum over its chunks; only where the least number lies between
-them, the documents are counted one by one.
+them, the lists of documents that rare chunks carry are merged.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from gearwise.llm.stored import stored
-from gearwise.llm.words import columns_of, filter_of, lower_words, may_hold
+from gearwise.llm.words import columns_of, lower_words
 
 #: Characters between terms: all of ASCII but its letters.
 SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
 _GROUP = ["lang", "source"]
+#: A chunk's documents and occurrences in a block of documents; ``rare`` lists the documents if they are few.
+CHUNKS = "lang string, chunk string, docs long, sources array<string>, times array<long>, block long, rare array<int>"
 
 
 def source_divergence(docs: DataFrame, least_docs: int = 30, prior: int = 5, top_terms: int = 50) -> DataFrame:
@@ -41,12 +43,12 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, prior: int = 5, top
     the ``top_terms`` terms of the source that lie furthest above their share in the language.
     """
     docs = docs.select("text", *[F.coalesce(c, F.lit("")).alias(c) for c in _GROUP])
-    chunks = stored(docs.mapInArrow(_count_chunks, "lang string, source string, chunk string, docs long, times long")
-                    .groupBy(*_GROUP, "chunk").agg(F.sum("docs").alias("docs"), F.sum("times").alias("times")), "chunks")
-    terms = stored(chunk_terms(chunks.select("chunk").distinct()), "chunk-terms")
-    kept = frequent_terms(docs, chunks, terms, least_docs)
-    counts = stored(chunks.join(terms, "chunk").groupBy(*_GROUP, "term").agg(F.sum(F.col("times") * F.col("n")).alias("n"))
-                    .join(kept, ["lang", "term"]), "term-counts")
+    chunks = stored(docs.mapInArrow(lambda batches: _count_chunks(batches, least_docs), CHUNKS), "chunks")
+    chunks, kept = frequent_terms(chunks, least_docs)
+    counts = stored(chunks.join(kept, ["lang", "term"])
+                    .select("lang", "term", "n", F.explode(F.arrays_zip("sources", "times")).alias("part"))
+                    .groupBy("lang", F.col("part.sources").alias("source"), "term").agg(F.sum(F.col("part.times") * F.col("n")).alias("n")),
+                    "term-counts")
 
     vocabulary = kept.groupBy("lang").agg(F.count("*").alias("terms"))
     sizes = counts.groupBy(*_GROUP).agg(F.sum("n").alias("size"))
@@ -70,29 +72,35 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, prior: int = 5, top
 
 def _share(n: Column, prior: int) -> Column:
     """The share of a term seen n times, in whole billionths; exact for counts of any size."""
-    above = SCALE * (n.cast("decimal(27,0)") + prior)
-    below = F.col("size").cast("decimal(27,0)") + prior * F.col("terms")
-    return F.when(F.col("terms") > 0, 1 + F.call_function("div", above, below)).otherwise(0)
+    below = F.col("size") + prior * F.col("terms")
+    fits = n < 2**63 // SCALE - prior
+    small = F.call_function("div", SCALE * (F.when(fits, n).otherwise(0).cast("long") + prior), below)
+    large = F.call_function("div", SCALE * (n.cast("decimal(27,0)") + prior), below.cast("decimal(27,0)"))
+    return F.when(F.col("terms") == 0, 0).when(fits, 1 + small).otherwise(1 + large)
 
 
 def chunk_terms(chunks: DataFrame) -> DataFrame:
-    """The terms of each distinct chunk and how often each occurs in it: (chunk, term, n)."""
-    found = chunks.select("chunk", F.explode(F.split("chunk", SEPARATORS)).alias("term")).where("term != ''")
-    return found.groupBy("chunk", "term").agg(F.count("*").alias("n"))
+    """The terms of each distinct chunk: (chunk, term, n), with the chunk's documents by language in ``langs``.
+
+    ``chunks`` can have many rows for a chunk, which all meet in one partition; each is split into terms once.
+    """
+    distinct = (chunks.select("lang", "chunk", "docs").repartition("chunk").groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"))
+                .groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs")))
+    found = distinct.withColumn("terms", F.filter(F.split("chunk", SEPARATORS), lambda term: term != ""))
+    return (found.select("chunk", "langs", "terms", F.explode(F.array_distinct("terms")).alias("term"))
+            .select("chunk", "langs", "term", F.when(F.size("terms") == 1, 1).otherwise(
+                F.size(F.filter("terms", lambda term: term == F.col("term")))).alias("n")))
 
 
-def frequent_terms(docs: DataFrame, chunks: DataFrame, terms: DataFrame, least_docs: int) -> DataFrame:
-    """The (lang, term) in at least ``least_docs`` documents of the language."""
-    by_lang = chunks.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"))
-    bounds = stored(by_lang.join(terms, "chunk").groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"))
-                    .where(F.col("most") >= least_docs), "term-bounds")
-    open_terms = bounds.where(F.col("least") < least_docs).select("lang", "term")
-    open_chunks = stored(terms.join(open_terms, "term").select("lang", "chunk", "term", F.xxhash64("chunk").alias("key")), "open-chunks")
-    wanted = filter_of(open_chunks, "key")
-    seen = docs.select("text", "lang").mapInArrow(lambda batches: _documents_of(batches, wanted), "doc long, lang string, chunk string")
-    counted = (seen.join(open_chunks.drop("key"), ["lang", "chunk"]).groupBy("lang", "term")
-               .agg(F.countDistinct("doc").alias("docs")).where(F.col("docs") >= least_docs))
-    return stored(bounds.where(F.col("least") >= least_docs).select("lang", "term").unionByName(counted.select("lang", "term")), "kept-terms")
+def frequent_terms(chunks: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
+    """Counted chunks beside each of their terms that may be frequent, and the (lang, term) in at least ``least_docs`` documents."""
+    terms = stored(chunk_terms(chunks), "chunk-terms").select("chunk", "term", "n", F.inline("langs"))
+    bounds = stored(terms.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"))
+                    .where(F.col("most") >= least_docs).select("lang", "term", (F.col("least") < least_docs).alias("open")), "term-bounds")
+    chunks = stored(chunks.join(terms.drop("docs").join(bounds, ["lang", "term"]), ["lang", "chunk"]), "term-chunks")
+    merged = (chunks.where("open").select("lang", "term", "block", F.explode("rare").alias("doc")).groupBy("lang", "term")
+              .agg(F.countDistinct("block", "doc").alias("docs")).where(F.col("docs") >= least_docs))
+    return chunks, stored(bounds.where("not open").select("lang", "term").unionByName(merged.select("lang", "term")), "kept-terms")
 
 
 def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
@@ -131,46 +139,61 @@ def _differences(batches: Iterator[pa.RecordBatch], unseen: dict[str, np.ndarray
              pa.array(table[place, other])], ["lang", "place", "other", "value"])
 
 
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents and occurrences of each chunk by language and source, sent on before they grow large."""
-    times: dict[tuple, Counter] = defaultdict(Counter)
-    docs: dict[tuple, Counter] = defaultdict(Counter)
-    read = 0
+def _count_chunks(batches: Iterator[pa.RecordBatch], least_docs: int) -> Iterator[pa.RecordBatch]:
+    """Count the chunks of each document and sum them up, a block of documents at a time."""
+    blocks = count(TaskContext.get().partitionId() << 32)
+    block = _Block()
     for columns in columns_of(batches):
-        for text, *group in zip(*columns):
-            chunks = lower_words(text)
-            times[*group].update(chunks)
-            docs[*group].update(set(chunks))
-            read += len(chunks)
-            if read > 4_000_000:
-                yield from _counted(docs, times)
-                read = 0
-    yield from _counted(docs, times)
-
-
-def _counted(docs: dict[tuple, Counter], times: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
-    for (lang, source), found in docs.items():
-        chunks = list(found)
-        seen = times[lang, source]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(chunks), pa.string()), pa.array([source] * len(chunks), pa.string()),
-             pa.array(chunks, pa.binary()).cast(pa.string()), pa.array(list(found.values()), pa.int64()),
-             pa.array([seen[chunk] for chunk in chunks], pa.int64())], ["lang", "source", "chunk", "docs", "times"])
-    docs.clear()
-    times.clear()
-
-
-def _documents_of(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row for each document and chunk of it that may be wanted."""
-    doc = TaskContext.get().partitionId() << 40
-    for texts, langs in columns_of(batches, 1000):
-        sets = [set(lower_words(text)) for text in texts]
-        distinct = list(set().union(*sets))
-        hashes = np.fromiter((xxh64_intdigest(chunk, 42) for chunk in distinct), np.uint64, len(distinct))
-        some = {distinct[i] for i in np.flatnonzero(may_hold(wanted, hashes))}
-        rows = [(doc + i, lang, chunk) for i, (lang, chunks) in enumerate(zip(langs, sets)) for chunk in chunks & some]
-        doc += len(texts)
-        if rows:
-            docs, found, chunks = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(found, pa.string()),
-                                              pa.array(chunks, pa.binary()).cast(pa.string())], ["doc", "lang", "chunk"])
+        for text, lang, source in zip(*columns):
+            block.add(lower_words(text), lang, source)
+        if block.size > 4_000_000:
+            yield from block.counted(next(blocks), least_docs)
+            block = _Block()
+    if block.size:
+        yield from block.counted(next(blocks), least_docs)
+
+
+class _Block:
+    """Chunks of some documents, each chunk of a language as a number."""
+
+    def __init__(self):
+        numbers = count()
+        self.chunks: dict[str, dict[bytes, int]] = defaultdict(lambda: defaultdict(numbers.__next__))
+        self.sources: dict[str, int] = defaultdict(count().__next__)
+        self.found: list[np.ndarray] = []
+        self.origin: list[int] = []
+        self.size = 0
+
+    def add(self, words: list[bytes], lang: str, source: str) -> None:
+        self.found.append(np.fromiter(map(self.chunks[lang].__getitem__, words), np.int64, len(words)))
+        self.origin.append(self.sources[source])
+        self.size += len(words)
+
+    def counted(self, block: int, least_docs: int) -> Iterator[pa.RecordBatch]:
+        """A row for each chunk of a language: its documents, and its occurrences by source."""
+        docs, total = len(self.found), sum(map(len, self.chunks.values()))
+        doc = np.repeat(np.arange(docs), [len(found) for found in self.found])
+        seen, times = np.unique(np.concatenate(self.found) * docs + doc, return_counts=True)
+        chunk, doc = np.divmod(seen, docs)
+        in_docs = np.bincount(chunk, minlength=total)
+        rare = in_docs[chunk] < least_docs
+
+        group, at = np.unique(chunk * len(self.sources) + np.array(self.origin)[doc], return_inverse=True)
+        by_group = np.bincount(at, times).astype(np.int64)
+        chunk_of_group, source = np.divmod(group, len(self.sources))
+
+        def lists(owner: np.ndarray, values: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(total + 1)).astype(np.int32), values)
+
+        names = np.empty(total, object)
+        langs = np.empty(total, object)
+        for lang, numbers in self.chunks.items():
+            places = np.fromiter(numbers.values(), np.int64, len(numbers))
+            names[places], langs[places] = list(numbers), lang
+        rows = pa.RecordBatch.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(names, pa.binary()).cast(pa.string()), pa.array(in_docs),
+             lists(chunk_of_group, pa.array(list(self.sources), pa.string()).take(pa.array(source))),
+             lists(chunk_of_group, pa.array(by_group)), pa.array(np.full(total, block)), lists(chunk[rare], pa.array(doc[rare].astype(np.int32)))],
+            ["lang", "chunk", "docs", "sources", "times", "block", "rare"])
+        for start in range(0, total, 20_000):
+            yield rows.slice(start, 20_000)

@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from gearwise.llm.divergence import source_divergence
+from pyspark.sql import functions as F
+
+from gearwise.llm.divergence import _share, source_divergence
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -43,3 +45,9 @@ def test_divergence_matches_brute_force(spark, seed, least, top):
     rows = [tuple(r) for r in source_divergence(frame.repartition(3), least, top_terms=top).collect()]
     assert len(rows) == len(set(rows)) and set(rows) == by_brute_force(docs, least, top)
     assert source_divergence(frame.limit(0)).count() == 0
+
+
+def test_shares_of_very_large_counts(spark):
+    sizes = [(0, 0, 0), (3, 7, 2), (9_223_372_031, 3 * 10**12, 10**6), (9 * 10**11 + 7, 3 * 10**12 + 1, 10**6)]
+    rows = spark.createDataFrame(sizes, "n long, size long, terms long").select("n", "size", "terms", _share(F.col("n"), 5).alias("share"))
+    assert all(r.share == (1 + 10**9 * (r.n + 5) // (r["size"] + 5 * r.terms) if r.terms else 0) for r in rows.collect())
