@@ -44,8 +44,8 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, prior: int = 5, top
     """
     docs = docs.select("text", *[F.coalesce(c, F.lit("")).alias(c) for c in _GROUP])
     chunks = stored(docs.mapInArrow(lambda batches: _count_chunks(batches, least_docs), CHUNKS), "chunks")
-    chunks, kept = frequent_terms(chunks, least_docs)
-    counts = stored(chunks.join(kept, ["lang", "term"])
+    kept, kept_chunks = frequent_terms(chunks, least_docs)
+    counts = stored(chunks.select("lang", "chunk", "sources", "times").join(kept_chunks, ["lang", "chunk"])
                     .select("lang", "term", "n", F.explode(F.arrays_zip("sources", "times")).alias("part"))
                     .groupBy("lang", F.col("part.sources").alias("source"), "term").agg(F.sum(F.col("part.times") * F.col("n")).alias("n")),
                     "term-counts")
@@ -93,14 +93,19 @@ def chunk_terms(chunks: DataFrame) -> DataFrame:
 
 
 def frequent_terms(chunks: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
-    """Counted chunks beside each of their terms that may be frequent, and the (lang, term) in at least ``least_docs`` documents."""
+    """The (lang, term) in at least ``least_docs`` documents, and the (lang, chunk, term, n) of the chunks they occur in.
+
+    Documents are merged only for the few terms whose bounds leave it open, so long lists stay where they are.
+    """
     terms = stored(chunk_terms(chunks), "chunk-terms").select("chunk", "term", "n", F.inline("langs"))
     bounds = stored(terms.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"))
                     .where(F.col("most") >= least_docs).select("lang", "term", (F.col("least") < least_docs).alias("open")), "term-bounds")
-    chunks = stored(chunks.join(terms.drop("docs").join(bounds, ["lang", "term"]), ["lang", "chunk"]), "term-chunks")
-    merged = (chunks.where("open").select("lang", "term", "block", F.explode("rare").alias("doc")).groupBy("lang", "term")
+    undecided = stored(terms.join(bounds.where("open"), ["lang", "term"]).select("lang", "chunk", "term"), "open-chunks")
+    merged = (chunks.select("lang", "chunk", "block", "rare").join(undecided, ["lang", "chunk"])
+              .select("lang", "term", "block", F.explode("rare").alias("doc")).groupBy("lang", "term")
               .agg(F.countDistinct("block", "doc").alias("docs")).where(F.col("docs") >= least_docs))
-    return chunks, stored(bounds.where("not open").select("lang", "term").unionByName(merged.select("lang", "term")), "kept-terms")
+    kept = stored(bounds.where("not open").select("lang", "term").unionByName(merged.select("lang", "term")), "kept-terms")
+    return kept, stored(terms.join(kept, ["lang", "term"]).select("lang", "chunk", "term", "n"), "kept-chunks")
 
 
 def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:

@@ -10,5 +10,5 @@ from gearwise.session import new_work_dir
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """The same rows, written as Parquet and read from there."""
     path = new_work_dir(rows.sparkSession, label) + "/rows"
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
