@@ -75,7 +75,7 @@ def round2(x: str | Column) -> Column:
 # half-to-even rounding do not depend on how Spark partitions the rows.
 QUANTITY_TYPE = "decimal(10,0)"
 PRICE_TYPE = "decimal(12,4)"
-RATE_TYPE = "decimal(6,4)"
+RATE_TYPE = "decimal(13,8)"
 AMOUNT_TYPE = "decimal(27,8)"
 
 

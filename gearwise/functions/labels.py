@@ -64,10 +64,12 @@ def _coverage_rule(stock: Column, coverage: Column, labels: list[str],
     return expr.otherwise(labels[i + 2])
 
 
+#: Labels of ``stock_optimization_status``, the most urgent first.
+STOCK_URGENCY = ["Out of Stock", "Critical Stock", "Low Stock", "Overstocked", "Optimal Stock"]
+
+
 def stock_optimization_status(stock: str | Column, coverage: str | Column) -> Column:
-    return _coverage_rule(col(stock), col(coverage),
-                          ["Out of Stock", "Critical Stock", "Low Stock", "Overstocked",
-                           "Optimal Stock"], True)
+    return _coverage_rule(col(stock), col(coverage), STOCK_URGENCY, True)
 
 
 def revenue_impact(stock: str | Column, coverage: str | Column) -> Column:

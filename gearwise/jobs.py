@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gearwise.plans import (analytics, checks, churn, dimensions, inventory, loads, operations,
-                            reports, sales, warehouse)
+from gearwise.plans import (analytics, baskets, checks, churn, dimensions, inventory, loads, operations,
+                            order_state, repairs, reports, sales, warehouse)
 from gearwise.session import checkpoint_root, new_work_dir
 from gearwise.sources import ingest
 from gearwise.sources.bundle import ShopSources
-from gearwise.sources.tables import VersionedTable
+from gearwise.sources.tables import VersionedTable, write_in_order
 
 
 def sources(spark: SparkSession, source_dir: str) -> ShopSources:
@@ -133,10 +133,19 @@ def stock_optimization(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.stock_optimization(s.stocks, s.stores, s.products, s.lines, s.orders)
 
 
-def stock_revenue_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lost sales, stockout risk or tied-up capital per stock position."""
-    return inventory.stock_revenue_impact(stock_optimization(spark, source_dir),
-                                          sources(spark, source_dir).products)
+def stock_revenue_impact(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Lost sales, stockout risk or tied-up capital per stock position, stored in order of urgency."""
+    s = sources(spark, source_dir)
+    report = inventory.stock_revenue_impact(stock_optimization(spark, source_dir), s.stores, s.products,
+                                            s.brands, s.categories)
+    table = VersionedTable(spark, target or new_work_dir(spark, "stock_revenue_impact"))
+    return write_in_order(table, report, inventory.by_urgency())
+
+
+def stock_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers between stores that fill shortages from other stores' excess stock."""
+    s = sources(spark, source_dir)
+    return inventory.stock_transfer_plan(s.stocks, s.stores, s.products, s.lines, s.orders)
 
 
 def order_fulfillment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -374,6 +383,18 @@ def order_sample_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.order_sample_by_store(sources(spark, source_dir).orders)
 
 
+def companion_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products most often bought together with each product."""
+    s = sources(spark, source_dir)
+    return baskets.companion_products(s.order_log, s.items, s.products)
+
+
+def revenue_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each month's revenue was known at its close and in the five months after."""
+    s = sources(spark, source_dir)
+    return order_state.revenue_completeness(s.order_log, s.lines)
+
+
 def on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly on-time shipping rate per store."""
     s = sources(spark, source_dir)
@@ -463,6 +484,39 @@ def build_current_orders(spark: SparkSession, source_dir: str,
                                       target or new_work_dir(spark, "current_orders"))
 
 
+def order_change_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Every state of every order with the time it was valid, added to the history in ``target``."""
+    return order_state.update_order_history(sources(spark, source_dir).order_log,
+                                            target or new_work_dir(spark, "order_history"))
+
+
+def repaired_order_lines(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Order lines with repaired discounts and their problems; accepted and quarantined ones are stored apart."""
+    s = sources(spark, source_dir)
+    lines = repairs.repaired_order_lines(s.raw("shop_order_items"), s.raw("shop_orders"), s.raw("shop_products"))
+    accepted, quarantined = repairs.store_repaired_lines(lines, target or new_work_dir(spark, "repaired_lines"))
+    return accepted.unionByName(quarantined)
+
+
+def dashboard_reports(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Store the four dashboard reports, each in its own sort order; returns the place of every row."""
+    s = sources(spark, source_dir).shared()
+    target = target or new_work_dir(spark, "dashboards")
+    customers = sales.customer_orders(s.customers, s.orders, s.totals)
+    wanted = {
+        "rpt_category_growth": (sales.rpt_category_growth(s.orders, s.lines, s.products, s.brands, s.categories),
+                                ["category_name", "price_tier", "year_month"]),
+        "rpt_sales_summary": (sales.rpt_sales_summary(s.orders, s.lines, s.stores, s.products, s.brands, s.categories),
+                              ["year_month", "category_name"]),
+        "rpt_customer_ltv": (reports.rpt_customer_ltv(dimensions.dim_customers(customers)),
+                             ["-lifetime_value", "customer_id"]),
+        "rpt_inventory_status": (inventory.rpt_inventory_status(s.stocks, s.stores, s.products, s.brands, s.categories,
+                                                                s.lines, s.orders),
+                                 ["-stock_value", "store_name", "product_name"]),
+    }
+    return reports.publish_in_order(spark, wanted, target)
+
+
 # ---- whole warehouse -------------------------------------------------------
 
 def full_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:

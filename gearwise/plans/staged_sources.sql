@@ -38,6 +38,6 @@ cur_orders AS (
 priced AS (
   SELECT *, CAST(quantity AS DECIMAL(10,0)) * CAST(list_price AS DECIMAL(12,4)) AS gross,
          CAST(quantity AS DECIMAL(10,0)) * CAST(list_price AS DECIMAL(12,4))
-           * CAST(discount AS DECIMAL(6,4)) AS disc
+           * CAST(discount AS DECIMAL(13,8)) AS disc
   FROM stg_items),
 lines AS (SELECT *, gross - disc AS net FROM priced)

@@ -8,15 +8,17 @@ Spark like any other table, so this works on every file system Spark writes
 to, and a job stopped before the pointer is written leaves the previous
 version current - a rerun simply writes another version.  A
 :class:`PartitionedTable` is for tables that only grow by appending or by
-replacing whole partitions.
+replacing whole partitions.  A :class:`PartedTable` holds rows that are updated by
+key: an update reads and rewrites only the parts that its keys fall into.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,6 +96,26 @@ class VersionedTable:
         return version
 
 
+def write_in_order(table: VersionedTable, rows: DataFrame, order_by: list[Column]) -> DataFrame:
+    """Store rows so that the table's files, read in name order, give them sorted; returns the stored rows.
+
+    Each task sorts and writes one range of the order.  Sort columns that end in a unique key let
+    Spark cut ranges anywhere, also among many rows that are alike in the first ones.
+    """
+    table.write(rows.orderBy(*order_by))
+    return table.read()
+
+
+def with_position(stored: DataFrame, name: str = "position") -> DataFrame:
+    """Number the rows of an ordered table from 1, by their place in its files."""
+    placed = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (placed.groupBy("_file").agg(F.count("*").alias("_rows"))
+             .select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    return (placed.join(files, "_file").withColumn(name, F.col("_before") + F.col("_row") + 1)
+            .drop("_file", "_row", "_before"))
+
+
 class PartitionedTable:
     def __init__(self, spark: SparkSession, root: str, partition_by: list[str]):
         self.spark = spark
@@ -121,3 +143,55 @@ class PartitionedTable:
         (gathered(df, self.partition_by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by).parquet(self.root))
+
+
+class PartedTable:
+    """A table in numbered parts, each with its own current version.
+
+    ``part`` gives a row's part from its key, such as a hash of it, or a range of keys
+    that grow with time.  An update writes new versions of the parts it touches into a
+    fresh folder, then appends a record that names them; files of other parts stay as they
+    are, and a running reader keeps the versions it began with.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, part: Column):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.part = part.cast("bigint")
+
+    def _folders(self) -> dict[int, str]:
+        records = _try_read(self.spark, f"{self.root}/{POINTERS}", "json", "seq bigint, version string, parts array<bigint>")
+        if records is None:
+            return {}
+        latest = (records.select("seq", "version", F.explode("parts").alias("part"))
+                  .groupBy("part").agg(F.max_by("version", "seq").alias("version")).collect())
+        return {row["part"]: f"{self.root}/{row['version']}/_part={row['part']}" for row in latest}
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that hold the keys of some rows: one number for each, however many rows there are."""
+        return {row[0] for row in rows.select(self.part).distinct().collect()}
+
+    def read(self, parts: set[int] | None = None) -> DataFrame | None:
+        """All rows, or those of some parts; None if nothing is stored there."""
+        folders = [path for part, path in self._folders().items() if parts is None or part in parts]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def write(self, rows: DataFrame) -> None:
+        """Make the rows the new version of every part that they fall into."""
+        version = f"v-{uuid.uuid4().hex}"
+        (gathered(rows.withColumn("_part", self.part), ["_part"])
+         .write.partitionBy("_part").parquet(f"{self.root}/{version}"))
+        written = _try_read(self.spark, f"{self.root}/{version}")
+        if written is None:
+            return
+        records = _try_read(self.spark, f"{self.root}/{POINTERS}", "json", "seq bigint")
+        last = None if records is None else records.agg(F.max("seq")).first()[0]
+        (written.agg(F.collect_set(F.col("_part").cast("bigint")).alias("parts"))
+         .select(F.lit(0 if last is None else last + 1).alias("seq"), F.lit(version).alias("version"), "parts")
+         .coalesce(1).write.mode("append").json(f"{self.root}/{POINTERS}"))
+
+    def update(self, incoming: DataFrame, rule: Callable[[DataFrame | None, DataFrame], DataFrame]) -> set[int]:
+        """Merge rows into the parts they touch by ``rule(stored, incoming)``; returns those parts."""
+        parts = self.parts_of(incoming)
+        self.write(rule(self.read(parts), incoming))
+        return parts
