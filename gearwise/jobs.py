@@ -472,9 +472,9 @@ def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- stored tables ---------------------------------------------------------
 
-def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage every source into a fresh folder under the checkpoint root."""
-    return ingest.ingest_raw_sources(spark, source_dir, new_work_dir(spark, "staged"))
+def ingest_raw_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Stage every source as a new version of its table in ``target`` (default: a fresh folder)."""
+    return ingest.ingest_raw_sources(spark, source_dir, target or new_work_dir(spark, "staged"))
 
 
 def build_current_orders(spark: SparkSession, source_dir: str,

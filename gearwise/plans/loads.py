@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearwise.functions.columns import literal
 from gearwise.operators import incremental
 from gearwise.operators.orders import latest_version
 from gearwise.plans import dimensions, inventory, reports, sales
+from gearwise.plans.order_state import ORDERS_PER_PART
 from gearwise.session import checkpoint_root
 from gearwise.sources.bundle import ShopSources
-from gearwise.sources.tables import PartitionedTable, VersionedTable
+from gearwise.sources.tables import PartedTable, PartitionedTable
 
 SALES_FACT_COLUMNS = ["item_id", "order_id", "customer_id", "product_id", "staff_id",
                       "store_id", "order_date", "order_status", "quantity", "list_price",
@@ -80,12 +81,16 @@ def load_inventory_status(src: ShopSources, target: str) -> DataFrame:
 
 
 def refresh_customer_orders(src: ShopSources, target: str,
-                            as_of: dt.date = sales.AS_OF) -> DataFrame:
-    """Replace every stored customer row whose customer_id appears in the new result."""
-    table = VersionedTable(src.spark, target)
+                            as_of: dt.date = sales.AS_OF, parts: int = 32) -> DataFrame:
+    """Replace every stored customer row whose customer_id appears in the new result.
+
+    The table is divided by a hash of the customer; parts without a new row stay as they are.
+    """
+    table = PartedTable(src.spark, target, F.pmod(F.hash("customer_id"), F.lit(parts)))
     metrics = sales.customer_orders(src.customers, src.orders, src.totals, as_of)
-    table.write(incremental.replace_by_key(table.read(), metrics, ["customer_id"]))
-    return table.read()
+    table.update(metrics, lambda stored, new: incremental.replace_by_key(stored, new, ["customer_id"]))
+    stored = table.read()
+    return metrics if stored is None else stored
 
 
 def backfill_recent_months(src: ShopSources, target: str, months: int = 2) -> DataFrame:
@@ -144,8 +149,14 @@ def merge_current_orders(stored: DataFrame | None, batch: DataFrame) -> DataFram
             .withColumn("order_status", F.col("order_status").cast("string")))
 
 
+def current_orders_table(spark: SparkSession, target: str) -> PartedTable:
+    """Stored current orders, in ranges of order ids: new orders touch the latest ones."""
+    return PartedTable(spark, target, F.call_function("div", F.col("order_id"), F.lit(ORDERS_PER_PART)))
+
+
 def build_current_orders(src: ShopSources, target: str) -> DataFrame:
     """Merge the staged order log into the stored current-orders table."""
-    table = VersionedTable(src.spark, target)
-    table.write(merge_current_orders(table.read(), src.order_log))
-    return table.read()
+    table = current_orders_table(src.spark, target)
+    table.update(src.order_log, merge_current_orders)
+    stored = table.read()
+    return merge_current_orders(None, src.order_log) if stored is None else stored

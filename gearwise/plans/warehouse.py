@@ -166,6 +166,12 @@ def _built(table: Table, src: ShopSources, read, run_ts: dt.datetime) -> DataFra
     return df
 
 
+# Staged extracts that only grow, rules that only add rows, and the table merged order by order.
+LOGS = ("stg_orders", "stg_order_items")
+APPENDED = ("append_new_or_changed", "insert_new_keys")
+CURRENT_ORDERS = "int_current_orders"
+
+
 class Warehouse:
     """Stored tables under one root folder: versioned tables and month-partitioned facts."""
 
@@ -181,9 +187,13 @@ class Warehouse:
     def _store(self, table: Table):
         if table.name not in self._stores:
             path = self._path(table.name)
-            self._stores[table.name] = (
-                PartitionedTable(self.spark, path, list(table.partition_by))
-                if table.partition_by else VersionedTable(self.spark, path))
+            if table.name == CURRENT_ORDERS:
+                store = loads.current_orders_table(self.spark, path)
+            elif table.name in LOGS or table.partition_by or table.rule in APPENDED:
+                store = PartitionedTable(self.spark, path, list(table.partition_by))
+            else:
+                store = VersionedTable(self.spark, path)
+            self._stores[table.name] = store
         return self._stores[table.name]
 
     def read(self, name: str) -> DataFrame:
@@ -277,8 +287,9 @@ def incremental_warehouse_refresh(src: ShopSources, root: str,
     def refresh(table: Table) -> tuple:
         before = wh.count(table.name)
         if table.name in LOGS:
-            wh.write_new(table, _extended_log(wh.read(table.name),
-                                              _built(table, src, wh.read, run_ts)))
+            wh._store(table).append(_unseen_rows(wh.read(table.name), _built(table, src, wh.read, run_ts)))
+        elif table.name == CURRENT_ORDERS:
+            wh._store(table).update(src.order_log, loads.merge_current_orders)
         elif table.rule == "rebuild" or table.layer == "staging":
             source = src if table.layer == "staging" else wh.sources()
             wh.write_new(table, _built(table, source, wh.read, run_ts))
@@ -289,17 +300,11 @@ def incremental_warehouse_refresh(src: ShopSources, root: str,
     return _summary(src.spark, _run_in_order(refresh, threads))
 
 
-# Staged extracts that only grow.
-LOGS = ("stg_orders", "stg_order_items")
-
-
-def _extended_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """``stored`` and the rows of ``incoming`` that it lacks; a row counts as often as either has it."""
+def _unseen_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows of ``incoming`` that ``stored`` lacks; a row counts as often as either has it."""
     since = incoming.agg(F.min("extracted_at")).first()[0]
-    if since is None:
-        return stored
-    overlap = stored.where(F.col("extracted_at") >= literal(since))
-    return stored.unionByName(incoming.select(*stored.columns).exceptAll(overlap))
+    incoming = incoming.select(*stored.columns)
+    return incoming if since is None else incoming.exceptAll(stored.where(F.col("extracted_at") >= literal(since)))
 
 
 def _apply_rule(wh: Warehouse, table: Table, incoming: DataFrame) -> None:
@@ -316,10 +321,9 @@ def _apply_rule(wh: Warehouse, table: Table, incoming: DataFrame) -> None:
         store.append(incremental.append_new_periods(existing, incoming, keys[0],
                                                     loads.FIRST_PERIOD))
     elif table.rule == "append_new_or_changed":
-        new = incremental.append_new_or_changed(existing, incoming, keys[0], keys[1])
-        store.write(existing.unionByName(new))
+        store.append(incremental.append_new_or_changed(existing, incoming, keys[0], keys[1]))
     elif table.rule == "insert_new_keys":
-        store.write(existing.unionByName(incremental.insert_new_keys(existing, incoming, keys)))
+        store.append(incremental.insert_new_keys(existing, incoming, keys))
     else:
         raise ValueError(f"unknown load rule {table.rule}")
 

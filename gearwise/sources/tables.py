@@ -193,5 +193,6 @@ class PartedTable:
     def update(self, incoming: DataFrame, rule: Callable[[DataFrame | None, DataFrame], DataFrame]) -> set[int]:
         """Merge rows into the parts they touch by ``rule(stored, incoming)``; returns those parts."""
         parts = self.parts_of(incoming)
-        self.write(rule(self.read(parts), incoming))
+        if parts:
+            self.write(rule(self.read(parts), incoming))
         return parts

@@ -1,46 +1,19 @@
 """Streaming maintenance of the current-orders table.
 
-The job keeps per-order state in Spark's state store (one row per order_id,
-partitioned by key across the cluster) and writes only the orders that
-changed in each micro-batch to a change log.  The change log is partitioned
-by micro-batch id and each batch overwrites exactly its own partition, so a
-batch replayed after a restart rewrites the same rows instead of adding
-them again.  Progress and state live in the checkpoint folder; a restarted
-query resumes from the last committed batch.
-
-The current table is the latest row per order_id over the change log
-(:func:`read_latest`).  Store daily revenue is maintained by its own
-stateful operator in :mod:`gearwise.streaming.daily_revenue`.
+Each micro-batch of extracted order rows is merged into the stored table, which reads and
+rewrites only the ranges of orders that the batch touches.  The latest version of an
+order wins, so a batch replayed after a restart changes nothing.  Progress lives in the
+checkpoint folder; a restarted query resumes from the last committed batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gearwise.operators.orders import latest_version
+from gearwise.plans.loads import current_orders_table, merge_current_orders
 from gearwise.sources.schemas import RAW_SCHEMAS
 from gearwise.sources.staging import clean_orders
 
-ORDER_COLUMNS = ["order_id", "customer_id", "order_status", "order_date", "required_date",
-                 "shipped_date", "store_id", "staff_id", "extracted_at"]
-
-
-def _read_stream(spark: SparkSession, name: str, path: str,
-                 files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def _change_log_writer(log_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(log_path))
-    return write
-
 
 def start(writer, trigger: dict | None):
     """Start a stream: drain what is available and wait (default), or run with ``trigger``.
@@ -54,38 +27,24 @@ def start(writer, trigger: dict | None):
     return query
 
 
-def _run(df: DataFrame, log_path: str, checkpoint: str, name: str,
-         trigger: dict | None = None):
-    writer = (df.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_change_log_writer(log_path))
-              .queryName(name))
-    return start(writer, trigger)
-
-
-def latest_orders_stream(raw_orders: DataFrame) -> DataFrame:
-    """Streaming aggregate: the latest staged version of every order seen so far."""
-    staged = clean_orders(raw_orders).withColumn("order_status",
-                                                 F.col("order_status").cast("int"))
-    return latest_version(staged.select(*ORDER_COLUMNS), "order_id", "extracted_at")
-
-
-def run_current_orders(spark: SparkSession, orders_path: str, log_path: str,
+def run_current_orders(spark: SparkSession, orders_path: str, table_path: str,
                        checkpoint: str, files_per_batch: int | None = None,
                        trigger: dict | None = None):
-    """Consume the order extract files (all available now, by default), resumably."""
-    stream = latest_orders_stream(_read_stream(spark, "shop_orders", orders_path,
-                                               files_per_batch))
-    return _run(stream, log_path, checkpoint, "current_orders", trigger)
+    """Merge the order extract files (all available now, by default) into the stored table, resumably."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["shop_orders"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        current_orders_table(batch.sparkSession, table_path).update(batch, merge_current_orders)
 
-def read_latest(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current rows of a change log: per order_id, the row of the latest micro-batch."""
-    log = spark.read.parquet(log_path)
-    return latest_version(log, "order_id", "batch_id").drop("batch_id")
+    writer = (clean_orders(reader.parquet(orders_path)).writeStream
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(merge)
+              .queryName("current_orders"))
+    return start(writer, trigger)
 
 
-def read_current_orders(spark: SparkSession, log_path: str) -> DataFrame:
-    return (read_latest(spark, log_path)
-            .withColumn("order_status", F.col("order_status").cast("string"))
-            .select(*ORDER_COLUMNS))
+def read_current_orders(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The latest version of every order so far; None before the first one."""
+    return current_orders_table(spark, table_path).read()
