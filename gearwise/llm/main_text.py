@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 BUCKETS, HIDDEN = 192, 12
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|svg|textarea|select)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>", re.S | re.I)
+#: What a tag, comment or declaration begins with, and the rest of a tag, whose quoted values can hold ``>``.
+_OPENING = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][\w:-]*))")
+_TAG_REST = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>")
+#: Elements whose content is no text of the page, with what ends them.
+_SKIPPED = {name: re.compile(rf"</{name}\s*>", re.I) for name in "script style noscript template svg textarea select".split()}
+#: Elements nested deeper than this count as neighbours.
+NESTED = 100
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PARTS = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
@@ -41,6 +43,35 @@ class Block:
     linked: float
 
 
+def tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Markup of a page in order: start, end, ``/`` of a closing tag, name and attributes.
+
+    Comments, declarations and skipped elements have no name.  However broken a page is, no character is read more than a
+    few times: after one tag whose quotes never close, tags end at the next ``>``, and after the last ``>`` there are none.
+    """
+    at, quotes = 0, True
+    while found := _OPENING.search(page, at):
+        name = (found[3] or "").lower()
+        if found[1]:
+            end = page.find("-->", found.end())
+            at = end + 3 if end >= 0 else len(page)
+            yield found.start(), at, "", "", ""
+            continue
+        rest = _TAG_REST.match(page, found.end()) if quotes and name and (found[2] or name not in _SKIPPED) else None
+        quotes = quotes and (rest is not None or not name or name in _SKIPPED)
+        at = rest.end() if rest else page.find(">", found.end()) + 1
+        if not at:
+            comment = page.find("<!--", found.end())
+            if comment >= 0:
+                yield comment, len(page), "", "", ""
+            return
+        attributes = page[found.end():at - 1]
+        if name in _SKIPPED and not found[2]:
+            closed = _SKIPPED[name].search(page, at)
+            at, name = closed.end() if closed else len(page), ""
+        yield found.start(), at, found[2] or "", name, attributes
+
+
 def blocks(page: str) -> list[Block]:
     """Leaf blocks of a page in order, with character references decoded and white space made single.
 
@@ -49,39 +80,42 @@ def blocks(page: str) -> list[Block]:
     lists of forms have no blocks.
     """
     found: list[Block] = []
-    path: list[tuple[str, tuple[str, ...]]] = []
+    #: open elements: name, words of the whole path, whether their text is no part of the page
+    path: list[tuple[str, tuple[str, ...], bool]] = []
     text: list[str] = []
     linked = links = at = 0
 
     def close() -> None:
         nonlocal linked
+        if not text:
+            return
         joined = _SPACE.sub(" ", html.unescape("".join(text))).strip()
-        if joined and not any(name in ("head", "title") for name, _ in path):
-            words = tuple(word for name, named in path for word in (name, *named))
+        _, words, hidden = path[-1] if path else ("", (), False)
+        if joined and not hidden:
             found.append(Block(words, joined, min(1.0, linked / len(joined))))
         text.clear()
         linked = 0
 
     def read(part: str) -> None:
         nonlocal linked
-        text.append(part)
+        if part:
+            text.append(part)
         if links:
             linked += len(part.strip())
 
-    for token in _TOKEN.finditer(page):
-        read(page[at:token.start()])
-        at = token.end()
-        name = (token[3] or "").lower()
+    for start, end, closing, name, attributes in tags(page):
+        read(page[at:start])
+        at = end
         if not name:
             continue
         if name == "br":
             text.append(" ")
         elif name in INLINE:
-            links = max(0, links + (-1 if token[2] else 1)) if name == "a" else links
+            links = max(0, links + (-1 if closing else 1)) if name == "a" else links
         else:
             close()
             links = 0
-            if token[2]:
+            if closing:
                 for i in range(len(path) - 1, -1, -1):
                     if path[i][0] == name:
                         del path[i:]
@@ -89,8 +123,11 @@ def blocks(page: str) -> list[Block]:
             elif name not in EMPTY:
                 if name in ("p", "li", "td", "tr", "option", "dt", "dd") and path and path[-1][0] == name:
                     path.pop()
-                named = " ".join("".join(m) for m in _NAMED.findall(token[4])) if token[4] else ""
-                path.append((name, tuple(_PARTS.findall(named.lower()))))
+                named = " ".join("".join(m) for m in _NAMED.findall(attributes)) if attributes else ""
+                if len(path) == NESTED:
+                    path.pop()
+                _, words, hidden = path[-1] if path else ("", (), False)
+                path.append((name, (*words, name, *_PARTS.findall(named.lower())), hidden or name in ("head", "title")))
     read(page[at:])
     close()
     return found
@@ -102,7 +139,7 @@ def features(page: list[Block]) -> np.ndarray:
     for i, block in enumerate(page):
         for depth, word in enumerate(reversed(block.path)):
             out[i, crc32(word.encode()) % (BUCKETS // 2)] += 1.0 if depth < 3 else 0.5
-        words = block.text[:400].lower().split()
+        words = block.text.lower().split()
         for word in words:
             out[i, BUCKETS // 2 + crc32(word.strip(".,:;!?©|·").encode()) % (BUCKETS // 2)] += 1 / len(words)
         n = len(block.text)

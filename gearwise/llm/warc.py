@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from gearwise.llm.main_text import blocks
 from gearwise.llm.words import columns_of
 
+#: The blank line after the headers, and the size of a chunk (after the end of the one before).
+_HEAD_END = re.compile(rb"\r?\n\r?\n")
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[^\r\n]*\r?\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 _FIELDS = ["record_id", "type", "refers_to", "target_uri", "date", "content_type", "block_digest",
            "source_digest", "content_length", "content"]
@@ -26,12 +30,34 @@ def digest(data: bytes) -> str:
 
 def split_response(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """Status line, headers and body of an HTTP response; a message without a status line is all body."""
-    head, found, body = message.partition(b"\r\n\r\n")
-    if not head.startswith(b"HTTP/"):
+    if not message.startswith(b"HTTP/"):
         return "", [], message
-    status, *lines = head.decode("latin-1").split("\r\n")
+    end = _HEAD_END.search(message)
+    head, body = (message[:end.start()], message[end.end():]) if end else (message, b"")
+    status, *lines = head.decode("latin-1").replace("\r\n", "\n").split("\n")
     headers = [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon]
-    return status, headers, body if found else b""
+    return status, headers, body
+
+
+def unpacked(body: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """The body without chunks and compression; where it isn't what its headers say, as it is."""
+    named = {name.lower(): value.lower() for name, value in headers}
+    if "chunked" in named.get("transfer-encoding", ""):
+        at, parts = 0, []
+        while size := _CHUNK_SIZE.match(body, at):
+            start, at = size.end(), size.end() + int(size[1], 16)
+            parts.append(body[start:at])
+            if start == at:
+                break
+        body = b"".join(parts) if parts else body
+    kind = named.get("content-encoding", "")
+    # zlib finds out itself whether gzip or zlib headers are there; some servers send deflate without any
+    for bits in {"gzip": [47], "x-gzip": [47], "deflate": [47, -15]}.get(kind, []):
+        try:
+            return zlib.decompressobj(bits).decompress(body)
+        except zlib.error:
+            continue
+    return body
 
 
 def decoded(body: bytes, headers: list[tuple[str, str]]) -> str:
@@ -39,7 +65,7 @@ def decoded(body: bytes, headers: list[tuple[str, str]]) -> str:
     charset = _CHARSET.search(kind)
     try:
         return body.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):
         return body.decode("utf-8", "replace")
 
 
@@ -67,7 +93,7 @@ def _derived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fields = [("http-status", status), *((f"http-header-{name}", value) for name, value in headers),
                       ("source-payload-digest", digest(body))]
             metadata = "".join(f"{name}: {value}\r\n" for name, value in fields)
-            text = "\n".join(block.text for block in blocks(decoded(body, headers)))
+            text = "\n".join(block.text for block in blocks(decoded(unpacked(body, headers), headers)))
             seed = source or f"{uri} {digest(payload or b'')}"
             for kind, content_type, content in (("metadata", "application/warc-fields", metadata),
                                                 ("conversion", "text/plain; charset=utf-8", text)):
