@@ -7,10 +7,12 @@ operators and returns the result DataFrame without collecting it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gearwise.plans import (analytics, baskets, checks, churn, dimensions, inventory, loads, operations,
-                            order_state, repairs, reports, sales, warehouse)
+from gearwise.plans import (analytics, baskets, checks, churn, dimensions, identities, inventory, loads, operations,
+                            order_state, recommendations, repairs, reports, sales, warehouse)
 from gearwise.session import checkpoint_root, new_work_dir
 from gearwise.sources import ingest
 from gearwise.sources.bundle import ShopSources
@@ -389,6 +391,18 @@ def companion_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.companion_products(s.order_log, s.items, s.products)
 
 
+def customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The people behind the customer accounts, with the orders and revenue of all their accounts."""
+    s = sources(spark, source_dir)
+    return identities.customer_identities(s.customers, s.orders, s.totals)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products new to each customer, learned from all orders before July 2024."""
+    s = sources(spark, source_dir)
+    return recommendations.product_recommendations(s.customers, s.products, s.orders, s.items, dt.datetime(2024, 7, 1))
+
+
 def revenue_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each month's revenue was known at its close and in the five months after."""
     s = sources(spark, source_dir)
