@@ -87,6 +87,7 @@ class Packer:
             sizes = self.quiet + self.loss
             fits = (sizes > 0) & (sizes <= tokens) & (self.loss <= loss)
             if fits.any():
+                # every example takes one segment, so that limit adds the same to each product
                 room = tokens / self.limits[0] ** 2, loss / self.limits[2] ** 2
                 k = int(np.argmax(np.where(fits, sizes * room[0] + self.loss * room[1], -1)))
                 length = int(sizes[k])

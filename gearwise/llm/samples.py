@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: With more labels than this, a column hardly holds classes.
+MOST_LABELS = 1000
+
 
 def labelled_sample(texts: DataFrame, rows: int, longest: int) -> list[tuple[str, object]]:
     """At most ``rows`` pairs (text, label) of each label of a table with the columns id, text and label.
@@ -15,7 +18,9 @@ def labelled_sample(texts: DataFrame, rows: int, longest: int) -> list[tuple[str
     """
     rank = F.xxhash64("id")
     known = texts.where("text is not null and label is not null")
-    labels = [row.label for row in known.select("label").distinct().limit(1000).collect()]
+    labels = [row.label for row in known.select("label").distinct().limit(MOST_LABELS + 1).collect()]
+    if len(labels) > MOST_LABELS:
+        raise ValueError(f"a classifier takes at most {MOST_LABELS} labels")
     chosen = None
     for label in sorted(labels):
         drawn = known.where(F.col("label") == F.lit(label)).select("id").orderBy(rank, "id").limit(rows)

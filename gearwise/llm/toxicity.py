@@ -23,6 +23,8 @@ from gearwise.llm.samples import labelled_sample
 
 #: Words around a match that decide how it is meant, and what a match that is only quoted counts.
 CONTEXT, QUOTED = 6, 0.25
+#: How many times as often toxic texts have to use a word as others do.
+RATIO = 25.0
 QUOTES = "\"“”„«»‹›"
 #: Words that announce a quotation or speak about a word, in English, German, French and Spanish.
 REPORTING = frozenset(
@@ -107,10 +109,10 @@ class FuzzyTrie:
 
 @dataclass
 class ToxicityModel:
-    """Terms, those of them whose look-alikes are ordinary words, and the weights of a text's matches."""
+    """Terms, the ordinary words that look like one of them, and the weights of a text's matches."""
 
     terms: list[str]
-    strict: frozenset[str]
+    ordinary: frozenset[str]
     weights: np.ndarray
 
     def score(self, features: np.ndarray) -> np.ndarray:
@@ -120,27 +122,36 @@ class ToxicityModel:
 class Matcher:
     """Finds terms in texts; remembers which of the words that it has seen are matches.
 
-    An edit by a digit or sign, as in "st*pid", is a disguise and always counts.  An
-    edit among letters doesn't for the terms in ``strict``.
+    Words in ``ordinary`` never match; every other near spelling of a term does.
     """
 
-    def __init__(self, terms: list[str], strict: frozenset[str] = frozenset()):
+    def __init__(self, terms: list[str], ordinary: frozenset[str] = frozenset()):
         self.trie = FuzzyTrie(terms)
-        self.strict = strict
+        self.ordinary = ordinary
         self.seen: set[str] = set()
         self.matches: dict[str, tuple[str, int]] = {}
 
-    def feature(self, text: str | None) -> float:
-        """Logarithm of how much the matches in a text count, each by its context."""
+    def read(self, text: str | None) -> list[str]:
+        """The words of a text, each of them looked up."""
         words = (text or "").casefold().split()
+        if len(self.seen) > 1_000_000:
+            self.seen.clear()
         for word in set(words) - self.seen:
             bare = word if word.isalpha() else _EDGES.sub("", word)
             found = self.trie.match(bare)
-            if found and not (found[1] and found[0] in self.strict and bare.isalpha()):
+            if found and bare not in self.ordinary:
                 self.matches[word] = found
             self.seen.add(word)
-        if len(self.seen) > 1_000_000:
-            self.seen.clear()
+        return words
+
+    def look_alikes(self, text: str | None) -> set[str]:
+        """The words of letters alone in a text that are a few edits from a term."""
+        words = self.matches.keys() & set(self.read(text))
+        return {bare for word in words if self.matches[word][1] and (bare := _EDGES.sub("", word)).isalpha()}
+
+    def feature(self, text: str | None) -> float:
+        """Logarithm of how much the matches in a text count, each by its context."""
+        words = self.read(text)
         if self.matches.keys().isdisjoint(words):
             return 0.0
         marks = [sum(map(word.count, QUOTES)) for word in words] if _QUOTE.search(text) else [0] * len(words)
@@ -155,33 +166,58 @@ class Matcher:
         return math.log1p(total)
 
 
-def learn_terms(texts: list[tuple[str, int]], least: int = 5, ratio: float = 25.0) -> list[str]:
+def learn_terms(texts: list[tuple[str, int]], least: int = 5, ratio: float = RATIO) -> list[str]:
     """Words that toxic texts use at least ``ratio`` times as often as others.
 
     A word counts once for each pair of neighbours that it has, so that copies of one
-    text lend their words no support.
+    text lend their words no support.  It takes ``least`` texts and pairs to be a term,
+    so that one long text makes no term of its own odd words.
     """
     sides: tuple = (defaultdict(set), defaultdict(set))
+    users: dict[str, set[int]] = defaultdict(set)
     sizes = [1, 1]
-    for text, toxic in texts:
+    for number, (text, toxic) in enumerate(texts):
         words = [_EDGES.sub("", word) for word in text.casefold().split()]
         sizes[toxic] += len(words)
         for before, word, after in zip(["", *words], words, [*words[1:], ""]):
             if len(word) > 2 and word.isalpha():
                 sides[toxic][word].add(hash((before, after)))
+                if toxic:
+                    users[word].add(number)
     least = max(least, 0.01 * sum(toxic for _, toxic in texts))
     terms = []
     for word, places in sides[1].items():
         elsewhere = (len(sides[0].get(word, ())) + 0.5) / sizes[0]
-        if len(places) >= least and len(places) / sizes[1] >= ratio * elsewhere:
+        if min(len(places), len(users[word])) >= least and len(places) / sizes[1] >= ratio * elsewhere:
             terms.append(word)
     return sorted(terms)
 
 
+def ordinary_look_alikes(labelled: DataFrame, terms: list[str]) -> frozenset[str]:
+    """Near spellings of the terms that toxic texts have less than ``RATIO`` times as often as clean ones.
+
+    ``labelled`` has the columns text and label.  There are only so many words within
+    two edits of a term, so the result is small however many texts there are.
+    """
+    @F.pandas_udf("array<string>")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = Matcher(terms)
+        for texts in batches:
+            yield pd.Series([sorted(matcher.look_alikes(text)) for text in texts])
+
+    sizes = {row.label: row["count"] for row in labelled.groupBy("label").count().collect()}
+    uses = labelled.select("label", F.explode(found("text")).alias("word")).groupBy("word").agg(
+        *(F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(("clean", "toxic"))))
+    ordinary = uses.where(F.col("clean") * sizes.get(1, 0) * RATIO > F.col("toxic") * sizes.get(0, 0))
+    return frozenset(row.word for row in ordinary.select("word").collect())
+
+
 def train_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", rows: int = 1500, longest: int = 20_000) -> ToxicityModel:
     """Learn terms and weights from at most ``rows`` texts of each label (0 or 1), ``longest`` characters of each.
 
+    Ordinary words that look like a term are learned from all labelled texts.
+
     Without labelled texts there are no terms, and every text scores one half or less.
     """
     table = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
@@ -190,26 +226,22 @@ def train_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     terms = learn_terms(sample)
     if not terms:
         return ToxicityModel([], frozenset(), np.array([-1.0, 0.0]))
-    matcher = Matcher(terms)
-    for text, toxic in sample:
-        if not toxic:
-            matcher.feature(text)
-    strict = frozenset(term for term, edits in matcher.matches.values() if edits)
-    matcher = Matcher(terms, strict)
+    ordinary = ordinary_look_alikes(table, terms)
+    matcher = Matcher(terms, ordinary)
     x = np.array([[1.0, matcher.feature(text)] for text, _ in sample])
     y = np.array([label for _, label in sample])
     weights, ridge = np.zeros(2), np.diag([1e-6, 0.1])
     for _ in range(30):  # Newton steps; the ridge keeps the weights finite where the labels are separable
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -40, 40)))
         weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ weights)
-    return ToxicityModel(terms, strict, weights)
+    return ToxicityModel(terms, ordinary, weights)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """Score of a text from 0 to 1, by its whole length; nulls score as empty texts do."""
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        matcher = Matcher(model.terms, model.strict)
+        matcher = Matcher(model.terms, model.ordinary)
         for texts in batches:
             yield pd.Series(model.score(np.array([matcher.feature(t) for t in texts], float)))
 

@@ -54,6 +54,18 @@ def test_toxicity_without_labels(spark):
     assert all(r.s < 0.5 for r in texts.select(toxicity_score(none, F.col("text")).alias("s")).collect())
 
 
+def test_ordinary_look_alikes_are_exceptions(spark):
+    """Made-up texts: "moran" is a name there, but other near spellings of the insult still count."""
+    draw = np.random.default_rng(3)
+    clean = [" ".join(draw.choice(["tree", "road", "Moran", "lamp", "door"], 12)) for _ in range(60)]
+    toxic = [" ".join(draw.choice(["tree", "road", "lamp", "door"], 8)) + f" moron {w}" for w in draw.choice(["tree", "door"], 40)]
+    rows = [(i, text, int(i >= 60)) for i, text in enumerate(clean + toxic)]
+    model = train_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert model.terms == ["moron"] and model.ordinary == {"moran"}
+    asked = spark.createDataFrame([("a morron, you",), ("a m0ron, you",), ("Moran took the road",)], "text string")
+    assert [r.s > 0.5 for r in asked.select(toxicity_score(model, F.col("text")).alias("s")).collect()] == [True, True, False]
+
+
 def test_network_gradients():
     network, draw = ByteNetwork(["a", "b"]), np.random.default_rng(2)
     network.weights = {k: w.astype(float) for k, w in network.weights.items()}
