@@ -6,9 +6,30 @@ from pyspark.sql import DataFrame
 
 from gearwise.session import new_work_dir
 
+#: Has Spark drop a query's shuffle files when the query ends: no later one reads them once its rows are stored.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """The same rows, written as Parquet and read from there."""
-    path = new_work_dir(rows.sparkSession, label) + "/rows"
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return StoredStep(rows, label).rows
+
+
+class StoredStep:
+    """A step's rows in a folder of its own, which can go once the steps that read it are stored."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        spark = rows.sparkSession
+        self.folder = new_work_dir(spark, label)
+        kept = spark.conf.get(_CLEAN_UP, None)
+        spark.conf.set(_CLEAN_UP, "true")
+        try:
+            rows.write.option("compression", "zstd").parquet(self.folder + "/rows")
+        finally:
+            spark.conf.set(_CLEAN_UP, kept or "false")
+        self.rows = spark.read.schema(rows.schema).parquet(self.folder + "/rows")
+
+    def remove(self) -> None:
+        context = self.rows.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(self.folder)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
