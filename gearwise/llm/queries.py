@@ -35,7 +35,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = remainder(F.col("doc_id"), 5) == 0
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.train_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.train_toxicity(docs.where(~held_out), labels=labels)
     scores = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gearwise.llm.samples import labelled_sample
+from gearwise.llm.words import filter_of, may_hold
 
 #: Words around a match that decide how it is meant, and what a match that is only quoted counts.
 CONTEXT, QUOTED = 6, 0.25
@@ -193,40 +194,53 @@ def learn_terms(texts: list[tuple[str, int]], least: int = 5, ratio: float = RAT
     return sorted(terms)
 
 
-def ordinary_look_alikes(labelled: DataFrame, terms: list[str]) -> frozenset[str]:
+def ordinary_look_alikes(texts: DataFrame, labels: DataFrame | None, sizes: dict[int, int], terms: list[str]) -> frozenset[str]:
     """Near spellings of the terms that toxic texts have less than ``RATIO`` times as often as clean ones.
 
-    ``labelled`` has the columns text and label.  There are only so many words within
-    two edits of a term, so the result is small however many texts there are.
+    ``texts`` has the columns id and text, and label unless ``labels`` has it by id;
+    ``sizes`` are the numbers of labelled texts.  Texts are read where they lie, and
+    only their near spellings are joined with labels.  There are only so many words
+    within two edits of a term, so the result is small however many texts there are.
     """
+    key = F.xxhash64(F.col("id").cast("string"))
+    labelled = None if labels is None else filter_of(labels.select(key.alias("key")), "key")
+
     @F.pandas_udf("array<string>")
-    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def found(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         matcher = Matcher(terms)
-        for texts in batches:
-            yield pd.Series([sorted(matcher.look_alikes(text)) for text in texts])
+        for keys, texts in batches:
+            use = np.ones(len(keys), bool) if labelled is None else may_hold(labelled, keys.to_numpy())
+            yield pd.Series([sorted(matcher.look_alikes(text)) if read else [] for text, read in zip(texts, use)])
 
-    sizes = {row.label: row["count"] for row in labelled.groupBy("label").count().collect()}
-    uses = labelled.select("label", F.explode(found("text")).alias("word")).groupBy("word").agg(
+    words = texts.select("id" if labels is not None else "label", F.explode(found(key, "text")).alias("word"))
+    uses = (words if labels is None else words.join(labels, "id")).groupBy("word").agg(
         *(F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(("clean", "toxic"))))
     ordinary = uses.where(F.col("clean") * sizes.get(1, 0) * RATIO > F.col("toxic") * sizes.get(0, 0))
     return frozenset(row.word for row in ordinary.select("word").collect())
 
 
-def train_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", rows: int = 1500, longest: int = 20_000) -> ToxicityModel:
+def train_toxicity(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = 1500,
+                   longest: int = 20_000, labels: DataFrame | None = None) -> ToxicityModel:
     """Learn terms and weights from at most ``rows`` texts of each label (0 or 1), ``longest`` characters of each.
 
+    Labels are a column of the texts, or of a table of their own with the same ids.
     Ordinary words that look like a term are learned from all labelled texts.
 
     Without labelled texts there are no terms, and every text scores one half or less.
     """
-    table = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                            F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    label = F.col(label_col).cast("int").alias("label")
+    texts = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *([label] if labels is None else []))
+    if labels is None:
+        table = texts = texts.where("label in (0, 1)")
+    else:
+        labels = labels.select(F.col(id_col).alias("id"), label).where("label in (0, 1)")
+        table = texts.join(labels, "id")
     sample = labelled_sample(table, rows, longest)
     terms = learn_terms(sample)
     if not terms:
         return ToxicityModel([], frozenset(), np.array([-1.0, 0.0]))
-    ordinary = ordinary_look_alikes(table, terms)
+    sizes = {row.label: row["count"] for row in table.groupBy("label").count().collect()}
+    ordinary = ordinary_look_alikes(texts, labels, sizes, terms)
     matcher = Matcher(terms, ordinary)
     x = np.array([[1.0, matcher.feature(text)] for text, _ in sample])
     y = np.array([label for _, label in sample])

@@ -66,6 +66,18 @@ def test_ordinary_look_alikes_are_exceptions(spark):
     assert [r.s > 0.5 for r in asked.select(toxicity_score(model, F.col("text")).alias("s")).collect()] == [True, True, False]
 
 
+def test_labels_in_a_table_of_their_own(spark):
+    """Made-up texts: only labelled ones count, and an id that repeats counts each time, as in one joined table."""
+    draw = np.random.default_rng(4)
+    rows = [(i, " ".join([*draw.choice(["tree", "road", "lamp", "door"], 8), "moran" if i % 3 else "moron", str(draw.choice(["tree", "door"]))]))
+            for i in range(150)] + [(5, "a moran"), (None, "moren")]
+    docs = spark.createDataFrame([*rows, *((i, "moren " * 9) for i in range(500, 600))], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(150)] + [(7, 0)], "doc_id int, toxic int")
+    apart, joined = train_toxicity(docs, labels=labels), train_toxicity(docs.join(labels, "doc_id"))
+    assert apart.terms == joined.terms == ["moron"] and apart.ordinary == joined.ordinary == {"moran"}
+    assert np.allclose(apart.weights, joined.weights)
+
+
 def test_network_gradients():
     network, draw = ByteNetwork(["a", "b"]), np.random.default_rng(2)
     network.weights = {k: w.astype(float) for k, w in network.weights.items()}
