@@ -1,42 +1,35 @@
 """Store daily revenue maintained incrementally from the order and line streams.
 
-Both extract streams are unioned into one event stream keyed by order_id.  A
-custom stateful operator (``applyInPandasWithState``) keeps, per order, the
-latest order version's store and day and the running line totals.  For every
-order touched in a micro-batch it emits delta rows: minus the order's previous
-(store, day) contribution and plus its new one.  A line that arrives before
-its order is held in the state and counts once the order arrives; a later
-order version that moves the order to another store or day moves its revenue
-with it.
-
-Each micro-batch's deltas are summed per (store, day) and written into a log
-partitioned by batch id; a batch replayed after a restart overwrites its own
-partition, so nothing is counted twice.  The result at any time is the sum of
-the logged deltas, which is updated after every micro-batch.
-
-Money crosses into Python as whole units of 1e-8 (exact for line amounts
-below 10^10), so the per-order sums stay exact.
+Both extract streams are unioned into one event stream.  A stored table keeps, per
+order, the latest version's store and day and the running line totals.  Each
+micro-batch is merged into it, which reads and rewrites only the ranges of orders that
+the batch touches.  A line that arrives before its order waits there and counts once
+the order arrives; a later order version that moves the order to another store or day
+moves its revenue with it.
+
+For every order that a micro-batch touches, the result changes by minus its previous
+(store, day) contribution and plus its new one.  These changes are summed per
+(store, day) into a log partitioned by batch id; the result at any time is the sum of
+the log.  A batch replayed after a restart starts from the orders as they were before
+it and overwrites its own partition, so nothing is counted twice.
+
+Money is kept in whole units of 1e-8 (exact for line amounts below 10^10).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gearwise.operators.orders import priced_lines
+from gearwise.plans.order_state import ORDERS_PER_PART
 from gearwise.sources.schemas import RAW_SCHEMAS
 from gearwise.sources.staging import clean_order_items, clean_orders
+from gearwise.sources.tables import PartedTable
 from gearwise.streaming.orders import start
 
 MONEY_UNITS = 100_000_000
-EVENT_COLUMNS = ["order_id", "o_ext", "store_id", "order_day", "items", "net_units", "n_lines"]
-DELTA_SCHEMA = ("store_id long, order_day int, orders long, items long, net_units long")
-STATE_SCHEMA = ("o_ext long, store_id long, order_day int, items long, net_units long, "
-                "n_lines long")
+STATE = ["o_ext", "store_id", "order_day", "items", "net_units", "n_lines"]
 
 
 def order_events(raw_orders: DataFrame) -> DataFrame:
@@ -58,63 +51,49 @@ def line_events(raw_items: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("n_lines"))
 
 
-def _contribution(state: tuple | None) -> tuple | None:
-    if state is None:
-        return None
-    o_ext, store_id, order_day, items, net_units, n_lines = state
-    if o_ext is None or n_lines == 0:
-        return None
-    return store_id, order_day, items, net_units
-
-
-def _update_order(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    old = state.get if state.exists else None
-    o_ext, store_id, order_day, items, net_units, n_lines = old or (None, None, None, 0, 0, 0)
-    for pdf in batches:
-        orders = pdf[pdf["o_ext"].notna()]
-        if len(orders):
-            latest = orders.loc[orders["o_ext"].idxmax()]
-            if o_ext is None or latest["o_ext"] > o_ext:
-                o_ext = int(latest["o_ext"])
-                store_id = None if pd.isna(latest["store_id"]) else int(latest["store_id"])
-                order_day = None if pd.isna(latest["order_day"]) else int(latest["order_day"])
-        lines = pdf[pdf["o_ext"].isna()]
-        items += int(lines["items"].sum())
-        net_units += int(lines["net_units"].sum())
-        n_lines += int(lines["n_lines"].sum())
-    new = (o_ext, store_id, order_day, items, net_units, n_lines)
-    state.update(new)
-    rows = []
-    before, after = _contribution(old), _contribution(new)
-    if before != after:
-        if before is not None:
-            rows.append((before[0], before[1], -1, -before[2], -before[3]))
-        if after is not None:
-            rows.append((after[0], after[1], 1, after[2], after[3]))
-    yield pd.DataFrame(rows, columns=["store_id", "order_day", "orders", "items", "net_units"])
-
-
-def revenue_deltas(events: DataFrame) -> DataFrame:
-    """Streaming operator: per-order state in, per (store, day) revenue deltas out."""
-    return events.groupBy("order_id").applyInPandasWithState(
-        _update_order, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def _delta_writer(log_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("store_id", "order_day")
-         .agg(F.sum("orders").alias("orders"), F.sum("items").alias("items"),
-              F.sum(F.col("net_units").cast("decimal(38,0)")).alias("net_units"))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(log_path))
-    return write
+def merge_order_events(stored: DataFrame | None, events: DataFrame) -> DataFrame:
+    """Orders with the events added; what an order counted for before is kept beside what it counts for now."""
+    rows = events.select("order_id", *STATE, F.lit(True).alias("touched"))
+    if stored is not None:
+        rows = stored.select("order_id", *STATE, F.lit(False).alias("touched")).unionByName(rows)
+    counted = ~F.col("touched") & F.col("o_ext").isNotNull() & (F.col("n_lines") > 0)
+    return rows.groupBy("order_id").agg(
+        F.max("o_ext").alias("o_ext"), F.max_by("store_id", "o_ext").alias("store_id"),
+        F.max_by("order_day", "o_ext").alias("order_day"),
+        *[F.sum(name).alias(name) for name in ("items", "net_units", "n_lines")],
+        F.max("touched").alias("touched"), F.max(counted).alias("counted"),
+        *[F.max(F.when(counted, F.col(name))).alias(f"old_{name}") for name in ("store_id", "order_day", "items", "net_units")])
+
+
+def revenue_changes(orders: DataFrame) -> DataFrame:
+    """What the last events change per store and day: old contributions of the touched orders go, new ones come."""
+    touched = orders.where("touched")
+    gone = touched.where("counted").selectExpr(
+        "old_store_id AS store_id", "old_order_day AS order_day", "-1L AS orders", "-old_items AS items", "-old_net_units AS net_units")
+    come = touched.where("o_ext IS NOT NULL AND n_lines > 0").selectExpr(
+        "store_id", "order_day", "1L AS orders", "items", "net_units")
+    return gone.unionByName(come).groupBy("store_id", "order_day").agg(
+        F.sum("orders").alias("orders"), F.sum("items").alias("items"),
+        F.sum(F.col("net_units").cast("decimal(38,0)")).alias("net_units"))
+
+
+def _merger(target: str, orders_per_part: int):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        orders = PartedTable(spark, f"{target}/orders", F.call_function("div", F.col("order_id"), F.lit(orders_per_part)))
+        parts = orders.update(batch.where("order_id IS NOT NULL"), merge_order_events, batch_id)
+        if parts:
+            (revenue_changes(orders.read(parts)).withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{target}/changes"))
+    return merge
 
 
 def run_store_daily_revenue(spark: SparkSession, orders_path: str, items_path: str,
-                            log_path: str, checkpoint: str,
-                            files_per_batch: int | None = None, trigger: dict | None = None):
-    """Consume the order and line files (all available now, by default), resumably."""
+                            target: str, checkpoint: str,
+                            files_per_batch: int | None = None, trigger: dict | None = None,
+                            orders_per_part: int = ORDERS_PER_PART):
+    """Consume the order and line files (all available now, by default) into ``target``, resumably."""
     def read(name, path):
         reader = spark.readStream.schema(RAW_SCHEMAS[name])
         if files_per_batch:
@@ -123,16 +102,15 @@ def run_store_daily_revenue(spark: SparkSession, orders_path: str, items_path: s
 
     events = (order_events(read("shop_orders", orders_path))
               .unionByName(line_events(read("shop_order_items", items_path))))
-    writer = (revenue_deltas(events).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_delta_writer(log_path))
+    writer = (events.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_merger(target, orders_per_part))
               .queryName("store_daily_revenue"))
     return start(writer, trigger)
 
 
-def read_store_daily_revenue(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current revenue per store and order day: the sum of all logged deltas."""
-    return (spark.read.parquet(log_path)
+def read_store_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
+    """Current revenue per store and order day: the sum of all logged changes."""
+    return (spark.read.parquet(f"{target}/changes")
             .groupBy("store_id", "order_day")
             .agg(F.sum("orders").cast("bigint").alias("orders"),
                  F.sum("items").cast("bigint").alias("items"),

@@ -44,6 +44,23 @@ def test_daily_revenue_handles_late_lines_moves_and_restarts(spark, tmp_path):
                       (10, dt.date(2024, 5, 1)): (1, 1, 7.0)}
 
 
+def test_daily_revenue_counts_a_replayed_batch_once(spark, tmp_path):
+    """Made-up extracts; the second batch stops after its orders are stored and is given again."""
+    merge, target = daily_revenue._merger(str(tmp_path / "revenue"), 2), str(tmp_path / "revenue")
+
+    def batch(orders, lines):
+        return daily_revenue.order_events(spark.createDataFrame(orders, RAW_SCHEMAS["shop_orders"])).unionByName(
+            daily_revenue.line_events(spark.createDataFrame(lines, RAW_SCHEMAS["shop_order_items"])))
+
+    merge(batch([_order(1, 10, 1, T(2024, 5, 1)), _order(5, 10, 1, T(2024, 5, 1))], [_line(1, 1, 2, 5.0), _line(1, 5, 1, 1.0)]), 0)
+    second = batch([_order(1, 11, 2, T(2024, 5, 9))], [_line(2, 1, 1, 7.0), _line(2, None, 1, 7.0)])
+    for _ in range(2):
+        merge(second, 1)
+    got = {(r.store_id, r.order_day.day, r.orders, r.items, r.net_revenue)
+           for r in daily_revenue.read_store_daily_revenue(spark, target).collect()}
+    assert got == {(11, 2, 1, 3, 17.0), (10, 1, 1, 1, 1.0)}
+
+
 def test_current_orders_keep_latest_version_across_restarts(spark, tmp_path):
     orders, log, ckpt = str(tmp_path / "orders"), str(tmp_path / "log"), str(tmp_path / "ckpt")
     _land(spark, [_order(1, 10, 1, T(2024, 5, 9), status=4)], "shop_orders", orders)
