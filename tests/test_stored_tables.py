@@ -1,9 +1,14 @@
 """Stored tables: reruns and replays change nothing, appends keep what is stored."""
 
+import time
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from gearwise import jobs
 from gearwise.plans import loads
+from gearwise.session import shuffle_files_removed
 from gearwise.sources.tables import PartitionedTable, VersionedTable
 
 
@@ -52,3 +57,19 @@ def test_an_empty_table_stored_by_partition_can_be_read(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.write(df, ["part"])
     assert table.read(df.schema).count() == 0
+
+
+def test_shuffle_files_go_when_a_query_ends(spark, tmp_path):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {path.name for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before = files()
+    with shuffle_files_removed(spark):
+        spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().write.parquet(str(tmp_path / "rows"))
+    end = time.monotonic() + 10
+    while files() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not files() - before
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 7
