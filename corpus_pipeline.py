@@ -12,13 +12,25 @@ from pyspark.sql import functions as F
 
 from gearwise.llm import contamination, language, near_duplicates, packing, toxicity
 from gearwise.llm.queries import vocabulary_file
+from gearwise.llm.stored import stored
+from gearwise.operators.joins import broadcast_if_small
 from gearwise.session import new_work_dir
 
 
+#: Up to so many ids are sent to the documents; with more, the documents are shuffled.
+BROADCAST_IDS = 1_000_000
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id isn't among the dropped ones; their texts stay where they lie while few are dropped."""
+    ids = stored(dropped.select("doc_id").distinct(), "dropped")
+    return docs.join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model of the labels finds toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train_toxicity(docs.select("doc_id", "text"), labels=labels)
     return docs.where(toxicity.toxicity_score(model, F.col("text")) < 0.5)
 
 
@@ -32,14 +44,14 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, groups.where("not kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = contamination.benchmark_matches(docs.select("doc_id", "text"), benchmark)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, found)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

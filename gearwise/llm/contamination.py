@@ -88,7 +88,7 @@ def _first_kinds(word: str) -> list[int]:
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of template words, and of the words as they stand where few are ordinary; short items are one window."""
     reader = TemplateReader()
-    for ids, texts in columns_of(batches):
+    for ids, texts in columns_of(batches, 200):
         found: list[tuple] = []
         for key, (words, plain, hashes, kinds) in zip(ids, reader.read(texts)):
             if not words:
@@ -112,7 +112,7 @@ def _document_windows(batches: Iterator[pa.RecordBatch], present: np.ndarray,
                       forms: list[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
     """The windows that items may have, of template words and of the words as they stand."""
     reader = TemplateReader()
-    for ids, texts in columns_of(batches):
+    for ids, texts in columns_of(batches, 200):
         found: list[tuple] = []
         for key, (words, plain, hashes, kinds) in zip(ids, reader.read(texts)):
             for width, exact in forms:

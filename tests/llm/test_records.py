@@ -89,6 +89,16 @@ def test_archive_records_link_to_their_source(spark, tmp_path):
     assert not data
 
 
+def test_dropping_documents_leaves_texts_in_place(spark, monkeypatch):
+    docs = spark.range(40).selectExpr("id as doc_id", "'made up' as text")
+    gone = spark.createDataFrame([(3,), (3,), (None,), (99,)], "doc_id long")
+    left = corpus_pipeline.without(docs, gone)
+    assert sorted(row.doc_id for row in left.collect()) == [i for i in range(40) if i != 3]
+    assert "BroadcastHashJoin" in left._jdf.queryExecution().toString()
+    monkeypatch.setattr(corpus_pipeline, "BROADCAST_IDS", 1)
+    assert corpus_pipeline.without(docs, gone).count() == 39
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").withColumn("score", F.lit("mine"))
     before = docs.count()
