@@ -36,3 +36,16 @@ def test_summary_brings_its_groups_together_once(spark):
         spark.createDataFrame([(1, "c")], "category_id long, category_name string"))
     assert [keys for keys in shuffles(summary) if "year_month" in keys or "customer_id" in keys] == [", ".join(sales.SUMMARY_KEYS)]
     assert sum(row.net_revenue for row in summary.collect()) == 36.0
+
+
+def test_candidates_are_ranked_where_their_customer_is(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "CUSTOMERS_PER_TASK", 1)
+    # made-up purchases: customers 4 to 6 buy two of three products each
+    orders = spark.createDataFrame([(c, c, T) for c in (4, 5, 6)], "order_id long, customer_id long, order_date timestamp_ntz")
+    bought = spark.createDataFrame([(4, 1), (4, 2), (5, 1), (5, 2), (6, 2), (6, 3)], "order_id long, product_id long")
+    found = recommendations.product_recommendations(
+        spark.createDataFrame([(4,), (5,), (6,)], "customer_id long"),
+        spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "product_id long, product_name string"),
+        orders, bought, dt.datetime(2024, 7, 1))
+    assert {keys for keys in shuffles(found) if "customer_id" in keys} == {"customer_id"}
+    assert sorted((row.customer_id, row.product_id) for row in found.collect()) == [(4, 3), (5, 3), (6, 1)]
