@@ -49,3 +49,11 @@ def test_candidates_are_ranked_where_their_customer_is(spark, monkeypatch):
         orders, bought, dt.datetime(2024, 7, 1))
     assert {keys for keys in shuffles(found) if "customer_id" in keys} == {"customer_id"}
     assert sorted((row.customer_id, row.product_id) for row in found.collect()) == [(4, 3), (5, 3), (6, 1)]
+
+
+def test_stored_orders_and_lines_are_shuffled_once(spark):
+    assert shuffles(loads.merge_current_orders(None, order_log(spark))) == ["order_id"]
+    once = order_state._with_copies(None, items(spark))
+    assert shuffles(once) == ["order_id"]
+    again = order_state._with_copies(once, items(spark).where("product_id = 1").limit(1))
+    assert sorted((row.item_id, row.product_id, row.copies) for row in again.collect()) == [(1, 1, 2), (1, 2, 1), (2, 2, 1)]
