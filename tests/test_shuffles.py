@@ -57,3 +57,10 @@ def test_stored_orders_and_lines_are_shuffled_once(spark):
     assert shuffles(once) == ["order_id"]
     again = order_state._with_copies(once, items(spark).where("product_id = 1").limit(1))
     assert sorted((row.item_id, row.product_id, row.copies) for row in again.collect()) == [(1, 1, 2), (1, 2, 1), (2, 2, 1)]
+
+
+def test_lines_are_divided_by_key_once_to_find_repeated_keys(spark, monkeypatch):
+    monkeypatch.setattr(checks, "LINES_PER_TASK", 1)
+    found = checks.line_key_duplicates(items(spark))
+    assert shuffles(found) == ["order_id, item_id"]
+    assert [tuple(row) for row in found.collect()] == [(1, 1, 3, 2)]
