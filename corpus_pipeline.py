@@ -14,7 +14,7 @@ from gearwise.llm import contamination, language, near_duplicates, packing, toxi
 from gearwise.llm.queries import vocabulary_file
 from gearwise.llm.stored import stored
 from gearwise.operators.joins import broadcast_if_small
-from gearwise.session import new_work_dir
+from gearwise.session import new_work_dir, small_batches
 
 
 #: Up to so many ids are sent to the documents; with more, the documents are shuffled.
@@ -73,6 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        with small_batches(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

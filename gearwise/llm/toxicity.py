@@ -135,7 +135,7 @@ class Matcher:
     def read(self, text: str | None) -> list[str]:
         """The words of a text, each of them looked up."""
         words = (text or "").casefold().split()
-        if len(self.seen) > 1_000_000:
+        if len(self.seen) > 200_000:
             self.seen.clear()
         for word in set(words) - self.seen:
             bare = word if word.isalpha() else _EDGES.sub("", word)

@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -99,6 +100,18 @@ def test_dropping_documents_leaves_texts_in_place(spark, monkeypatch):
     assert corpus_pipeline.without(docs, gone).count() == 39
 
 
+def test_pipeline_hands_few_texts_at_once_to_python(spark, odd_dir, monkeypatch):
+    def sizes(spark, docs, folder):
+        rows = spark.range(3000, numPartitions=1)
+        return rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"rows": [b.num_rows]}) for b in batches), "rows long")
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    found = [row.rows for row in corpus_pipeline.run(spark, odd_dir).collect()]
+    assert sum(found) == 3000 and max(found) <= 500
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").withColumn("score", F.lit("mine"))
     before = docs.count()
