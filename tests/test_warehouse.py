@@ -55,3 +55,17 @@ def test_numbers_and_dates_end_where_the_text_ends(spark):
         F.col("a").rlike(INTEGER_PATTERN), F.col("b").rlike(ISO_DATE_PATTERN),
         F.col("c").rlike(INTEGER_PATTERN), F.col("d").rlike(ISO_DATE_PATTERN)).first()
     assert tuple(row) == (False, False, True, True)
+
+
+def test_sales_trends_are_built_from_the_stored_monthly_trends(spark):
+    """The stored months are enough: orders and lines aren't joined again."""
+    stored = spark.createDataFrame(
+        [(1, 2024, 1, "2024-01", 100.0, None), (1, 2024, 2, "2024-02", 150.0, 100.0)],
+        "store_id long, sales_year int, sales_month int, year_month string, total_revenue double, prev_month_revenue double")
+    stored = stored.selectExpr(
+        "*", "1 AS sales_quarter", "'s' AS store_name", "'c' AS city", "'x' AS state", "2L AS total_orders", "1L AS unique_customers",
+        "3L AS total_items_sold", "0D AS total_discounts_given", "5D AS avg_order_value", "50D AS revenue_growth_pct")
+    table = warehouse.TABLE_BY_NAME["fct_sales_trends"]
+    assert table.needs == ("monthly_store_trends",)
+    rows = table.build(None, {"monthly_store_trends": stored}.__getitem__).collect()
+    assert sorted(row.year_month for row in rows) == ["2024-01", "2024-02"]
