@@ -6,13 +6,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gearwise.llm.contamination import benchmark_matches
 from gearwise.llm.near_duplicates import near_duplicates
 from gearwise.llm.packing import Packer, TextEncoder, pack_sequences
-from gearwise.llm.suffix_tree import score_texts, train_language_model
+from gearwise.llm.suffix_tree import COUNTED_AT_ONCE, _count_followers, score_texts, train_language_model
 from gearwise.llm.words import filter_of, lower_words, may_hold
 from gearwise.operators.components import connected_components
 
@@ -174,6 +175,15 @@ def test_rare_words_are_contexts_too(spark):
     assert rows[1].score > rows[1].base_score + 40 and rows[2].score < rows[2].base_score
 
 
+def test_followers_are_counted_in_bounded_parts():
+    # made-up texts, more words than a task may count at once
+    texts = ["a b c d " * 50_000] * 12
+    everything = np.full(2**21, 255, np.uint8)
+    parts = [sum(part.column("n").to_pylist())
+             for part in _count_followers(iter([pa.record_batch([texts], ["text"])]), 1, everything)]
+    assert sum(parts) == 12 * 200_000 and max(parts) <= COUNTED_AT_ONCE + 200_000
+
+
 def test_language_model_without_texts(spark):
     empty = train_language_model(table(spark, []))
     row = score_texts(table(spark, [(1, "a b")]), empty).first()
