@@ -163,7 +163,7 @@ def _packed(batches: Iterator[pa.RecordBatch], rank_file: str, limits: tuple) ->
             ids = before + encode(text) + END
             for pieces in packer.add((key, ids, len(before) // 4), len(before) // 4, (len(ids) - len(before)) // 4):
                 place(pieces)
-            if len(rows) >= 4000:
+            if len(rows) >= 500:
                 yield batch()
     for pieces in packer.rest():
         place(pieces)

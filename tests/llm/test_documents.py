@@ -4,12 +4,14 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gearwise.llm import packing
 from gearwise.llm.contamination import benchmark_matches
 from gearwise.llm.near_duplicates import near_duplicates
 from gearwise.llm.packing import Packer, TextEncoder, pack_sequences
@@ -121,6 +123,14 @@ def test_packing_is_an_exact_round_trip(spark, rank_file):
     assert pack_sequences(table(spark, []), rank_file).count() == 0
 
 
+def test_packed_pieces_are_handed_on_in_small_parts(rank_file, monkeypatch):
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    rows = pa.record_batch([list(range(3500)), [""] * 3500, ["made up"] * 3500], ["id", "prompt", "text"])
+    parts = list(packing._packed(iter([rows]), rank_file, (1024, 256, 1024)))
+    assert {key for part in parts for key in part["id"].to_pylist()} == set(range(3500))
+    assert max(part.num_rows for part in parts) < 1500
+
+
 def test_packer_keeps_all_three_limits():
     draw, packer, done = random.Random(3), Packer(100, 4, 60), []
     items = {k: (draw.randrange(0, 150), draw.randrange(1, 120)) for k in range(1500)}
