revenue_reconciliation: orders and totals stay divided by order, in parts of bounded size

Symptom: revenue_reconciliation spilled 4,055 MB to disk over 15 million order lines (0.46 GB of input, 6 cores, 3 GB of heap); one task held up to 1,093 MB.
Evidence: the event log shows most of it in two stages that keep a row per order and report group, in 7 tasks of over 3 million rows each. Shared orders and totals lost their division when they were stored, so every output shuffled and sorted them again.
Fix: shared orders and totals are stored divided and sorted by order, some 100,000 log rows a task, so joins shuffle only the lines. The category report counts orders with a distinct count, which Spark leaves out where only revenue is read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1143 -> 1237 s, shuffle 7.04 -> 5.72 GB, spill 0.07 -> 0.00 GB, read 1.38 -> 1.44 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1548 -> 604 MB; at 6 GB of input CPU 5653 -> 5317 s, shuffle 43.83 -> 35.99 GB, spill 0.11 -> 0.00 GB, read 8.27 -> 8.65 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 1544 -> 906 MB; with hot keys, at 1 GB of input CPU 1272 -> 1057 s, shuffle 6.48 -> 5.09 GB, spill 0.03 -> 0.00 GB, read 1.34 -> 1.40 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 1447 -> 722 MB.

@@ -401,15 +401,12 @@ def rpt_category_growth(orders: DataFrame, lines: DataFrame, products: DataFrame
         _catalogue(products, brands, categories)
         .select("product_id", "brand_name", "category_name",
                 labels.growth_price_tier("list_price").alias("price_tier")))
-    per_order = (with_amounts(lines.select("order_id", "product_id", "quantity", "list_price", "discount")
-                              .join(orders.select("order_id", "order_date"), "order_id"))
-                 .join(catalogue, "product_id")
-                 .groupBy("order_id", F.year("order_date").alias("year"),
-                          F.month("order_date").alias("month"),
-                          "category_name", "brand_name", "price_tier")
-                 .agg(F.sum("net").alias("net")))
-    g = (per_order.groupBy("year", "month", "category_name", "brand_name", "price_tier")
-         .agg(F.sum("net").alias("net"), F.count(F.lit(1)).alias("total_orders")))
+    sold = (with_amounts(lines.select("order_id", "product_id", "quantity", "list_price", "discount")
+                         .join(orders.select("order_id", "order_date"), "order_id"))
+            .join(catalogue, "product_id"))
+    g = (sold.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"),
+                      "category_name", "brand_name", "price_tier")
+         .agg(F.sum("net").alias("net"), F.countDistinct("order_id").alias("total_orders")))
     series = ["category_name", "price_tier"] + (["brand_name"] if sequence_per_brand else [])
     seq = (Window.partitionBy(*series)
            .orderBy("year", "month", F.col("brand_name").asc_nulls_first()))

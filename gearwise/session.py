@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for every job: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, skew-join splitting handles the hot
@@ -99,6 +99,18 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, kept)
 
 
+def checkpointed_by(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """A checkpoint of a frame that is grouped by a key, in so many parts, sorted; joins on the key leave its rows in place.
+
+    Spark remembers how rows are divided only for plans that aren't adaptive, and only by columns
+    that the plan names itself, so the key gets another name while it is stored.
+    """
+    spark = df.sparkSession
+    with _setting(spark, "spark.sql.adaptive.enabled", "false"), _setting(spark, "spark.sql.shuffle.partitions", str(parts)):
+        stored = df.withColumnRenamed(key, "_key").sortWithinPartitions("_key").checkpoint()
+    return stored.withColumnRenamed("_key", key)
+
+
 def shuffle_files_removed(spark: SparkSession) -> AbstractContextManager[None]:
     """Shuffle files of each query inside go when it ends: no later one reads them once its rows are stored."""
     return _setting(spark, _CLEAN_UP, "true")

@@ -10,6 +10,9 @@ from gearwise.operators.orders import current_orders, order_totals, priced_lines
 from gearwise.sources import staging
 from gearwise.sources.readers import read_source
 
+#: Rows of the order log whose orders one task joins with their lines.
+ORDERS_PER_TASK = 100_000
+
 
 class ShopSources:
     """Raw extracts under ``location`` and the staged frames built from them.
@@ -45,12 +48,17 @@ class ShopSources:
         Both frames are checkpointed into the shared checkpoint folder, so a job
         that builds several outputs from them reads them instead of re-deriving
         them per output, and a lost executor does not replay the order log.
+
+        They are stored divided and sorted by order, so joins with them shuffle only
+        the other side.  A task gets the orders of some ``ORDERS_PER_TASK`` log rows,
+        however long the log is.
         """
-        from gearwise.session import checkpoint_root
+        from gearwise.session import checkpoint_root, checkpointed_by
         checkpoint_root(self.spark)
         copy = ShopSources(self.spark, self.location, self.fmt, dict(self._raw))
-        copy.__dict__["orders"] = self.orders.checkpoint()
-        copy.__dict__["totals"] = self.totals.checkpoint()
+        parts = self.order_log.count() // ORDERS_PER_TASK + 1
+        copy.__dict__["orders"] = checkpointed_by(self.orders, "order_id", parts)
+        copy.__dict__["totals"] = checkpointed_by(self.totals, "order_id", parts)
         return copy
 
     @cached_property

@@ -3,8 +3,13 @@
 import datetime as dt
 import re
 
-from gearwise.operators.orders import priced_lines
+import pytest
+from pyspark.sql import functions as F
+
+from gearwise.operators.orders import orders_with_totals, priced_lines
 from gearwise.plans import checks, loads, order_state, recommendations, sales
+from gearwise.sources import bundle
+from gearwise.sources.schemas import RAW_SCHEMAS
 
 T = dt.datetime(2024, 5, 6)
 ITEMS = "item_id long, order_id long, product_id long, quantity long, list_price double, discount double, extracted_at timestamp_ntz"
@@ -27,6 +32,45 @@ def order_log(spark):
     return spark.createDataFrame([(1, 4, "4", T, T, T, 1, 1, T)], LOG)
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_shared_orders_and_totals_meet_where_they_are_stored(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(bundle, "ORDERS_PER_TASK", 2)
+    later = dt.datetime(2024, 6, 1)
+    # made-up odd rows: an order in two versions, one without an id, one without lines, lines without an order
+    raw = {"shop_orders": spark.createDataFrame(
+        [(1, 7, 1, T, None, None, 1, 1, T), (1, 8, 4, T, None, None, 1, 1, later), (None, 7, 4, T, None, None, 1, 1, T),
+         (2, None, 4, None, None, None, None, 1, T), (3, 7, 4, T, None, None, 1, 1, T)], RAW_SCHEMAS["shop_orders"]),
+        "shop_order_items": spark.createDataFrame(
+        [(1, 1, 1, 2, 5.0, 0.1, T), (1, 1, 1, 2, 5.0, 0.1, T), (2, None, 1, 1, 5.0, 0.0, T), (3, 9, 1, 1, 5.0, 0.0, T),
+         (4, 3, 1, None, 5.0, None, T)], RAW_SCHEMAS["shop_order_items"])}
+    plain = bundle.ShopSources(spark, raw=raw)
+    shared = plain.shared()
+    assert shared.orders.rdd.getNumPartitions() == shared.totals.rdd.getNumPartitions() == 3
+    joined = orders_with_totals(shared.orders, shared.totals)
+    assert shuffles(joined) == []
+    with_lines = shared.lines.join(shared.orders.select("order_id", "store_id"), "order_id")
+    assert shuffles(with_lines) == ["order_id"]
+    assert with_lines.count() == 3
+    assert sorted(map(str, joined.collect())) == sorted(map(str, orders_with_totals(plain.orders, plain.totals).collect()))
+
+
+def test_category_revenue_alone_needs_no_row_per_order(spark):
+    products = spark.createDataFrame([(1, "a", 1, 1, 5.0), (2, "b", 1, 1, 9.0)],
+                                     "product_id long, product_name string, brand_id long, category_id long, list_price double")
+    growth = sales.rpt_category_growth(
+        order_log(spark), priced_lines(items(spark)), products, spark.createDataFrame([(1, "b")], "brand_id long, brand_name string"),
+        spark.createDataFrame([(1, "c")], "category_id long, category_name string"))
+    assert [(row.total_orders, row.net_revenue) for row in growth.collect()] == [(1, 36.0)]
+    plan = growth.agg(F.sum("net_revenue"))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Aggregate\(keys=\[[^]]*order_id", plan)
+
+
 def test_summary_brings_its_groups_together_once(spark):
     products = spark.createDataFrame([(1, "a", 1, 1, 5.0), (2, "b", 1, 1, 9.0)],
                                      "product_id long, product_name string, brand_id long, category_id long, list_price double")
