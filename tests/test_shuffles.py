@@ -10,6 +10,7 @@ from gearwise.operators.orders import orders_with_totals, priced_lines
 from gearwise.plans import checks, loads, order_state, recommendations, sales
 from gearwise.sources import bundle
 from gearwise.sources.schemas import RAW_SCHEMAS
+from gearwise.sources.tables import PartedTable
 
 T = dt.datetime(2024, 5, 6)
 ITEMS = "item_id long, order_id long, product_id long, quantity long, list_price double, discount double, extracted_at timestamp_ntz"
@@ -108,3 +109,24 @@ def test_lines_are_divided_by_key_once_to_find_repeated_keys(spark, monkeypatch)
     found = checks.line_key_duplicates(items(spark))
     assert shuffles(found) == ["order_id, item_id"]
     assert [tuple(row) for row in found.collect()] == [(1, 1, 3, 2)]
+
+
+def test_first_metrics_load_does_not_look_for_parts(spark, tmp_path, monkeypatch):
+    looked, parts_of = [], PartedTable.parts_of
+    monkeypatch.setattr(PartedTable, "parts_of", lambda table, rows: looked.append(table.root) or parts_of(table, rows))
+    # made-up odd rows: an order and a line without an order id, an order without lines
+    orders = spark.createDataFrame([(1, 7, 4, T, None, None, 1, 1, T), (None, 7, 4, T, None, None, 1, 1, T),
+                                    (6, None, 4, None, None, None, 1, 1, T)], RAW_SCHEMAS["shop_orders"])
+    lines = spark.createDataFrame([(1, 1, 3, 2, 5.0, 0.0, T), (1, 1, 3, 2, 5.0, 0.0, T), (2, None, 3, 1, 5.0, 0.0, T)],
+                                  RAW_SCHEMAS["shop_order_items"])
+
+    def refresh(orders, lines):
+        batch = bundle.ShopSources(spark, raw={"shop_orders": orders, "shop_order_items": lines})
+        return sorted(map(str, order_state.refresh_sales_metrics(batch, str(tmp_path), orders_per_part=5).collect()))
+
+    assert refresh(orders.limit(0), lines.limit(0)) == []
+    first = refresh(orders, lines)
+    assert looked == []
+    assert any("entity='product', entity_id=3, total_orders=1, units=4, net_revenue=20.0" in row for row in first)
+    assert refresh(orders, lines) == first
+    assert len(looked) == 2
